@@ -30,3 +30,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for stores, staging and stream progress: the session's checkpoint folder.
+
+    Only a local-mode session without one gets a fresh temporary folder (set as its
+    checkpoint folder so later calls share it); a cluster must name a shared folder in
+    ``spark.checkpoint.dir``."""
+    d = checkpoint_dir(spark)
+    if d:
+        return d.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    import tempfile
+    d = tempfile.mkdtemp(prefix="dropwise-")
+    spark.sparkContext.setCheckpointDir(d)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def store_root_for(spark: SparkSession, folder: str, name: str = "store") -> str:
+    """A store folder under the working root, one per input folder."""
+    import hashlib
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/{name}-{digest}"
