@@ -10,6 +10,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -54,3 +55,13 @@ def store_root_for(spark: SparkSession, folder: str, name: str = "store") -> str
     import hashlib
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{name}-{digest}"
+
+
+def materialize(df):
+    """Write df to the session's checkpoint folder and continue from the written copy.
+
+    Used where a frame feeds several branches of a plan: it is computed once, later plans
+    start from a small leaf instead of repeating its lineage, and a lost executor recomputes
+    from the checkpoint rather than from the sources."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
