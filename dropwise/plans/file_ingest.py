@@ -155,7 +155,13 @@ class IngestResult:
 
 
 def ingest(spark: SparkSession, folder: str) -> IngestResult:
-    p, profile = _parsed(spark, folder)
+    return ingest_files(spark, folder, tables.drop_files(spark, folder))
+
+
+def ingest_files(spark: SparkSession, folder: str, drop: DataFrame) -> IngestResult:
+    """Ingest the given upload rows; ``folder`` supplies the stored history."""
+    profile = load_profile()
+    p = parse_files(drop, profile)
     dup = duplicate_files_of(p).select("file_id", F.lit(True).alias("dup"))
     files = (p.screening.join(dup, "file_id", "left")
              .withColumn("error_code", F.coalesce(
@@ -168,8 +174,7 @@ def ingest(spark: SparkSession, folder: str) -> IngestResult:
     recs = materialize(records_of(p, profile).join(completed, "file_id", "left_semi").select(
         F.col("file_id").alias("batch_id"), F.col("line").alias("row_no"), *profile.column_names))
     mal = materialize(malformed_of(p).join(completed, "file_id", "left_semi"))
-    arrival = tables.arrival_order(tables.drop_files(spark, folder).select(
-        "file_id", "received_at"), "file_id")
+    arrival = tables.arrival_order(drop.select("file_id", "received_at"), "file_id")
     inputs = ol.LoadInputs(lines=recs, arrival=arrival,
                            history=tables.loaded_orders(spark, folder).select("order_id", "batch_id"))
     bucketed = ol.bucketed_lines(inputs, profile)

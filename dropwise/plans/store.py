@@ -181,14 +181,15 @@ def write_rejected_csv(rejected: DataFrame, profile: DatasetProfile, path: str)
 
 
 def load_batches(spark: SparkSession, folder: str, store_root: str,
-                 batch_ids: list[int] | None = None, today: date = ol.TODAY) -> DataFrame:
+                 batch_ids: list[int] | None = None, today: date = ol.TODAY,
+                 inputs: ol.LoadInputs | None = None) -> DataFrame:
     """Load every new batch of order rows not yet COMPLETED (or only ``batch_ids``), judged
     in arrival order against the stored history and earlier batches. Idempotent: a second
     run finds every batch COMPLETED and writes nothing. Returns the ledger's accounting of
     every batch present in the order rows."""
     profile = load_profile()
     store = OrderStore(spark, store_root)
-    inputs = ol.order_inputs(spark, folder)
+    inputs = inputs or ol.order_inputs(spark, folder)
     present = inputs.lines.select("batch_id").distinct()
     states = batch_states(spark, folder, store)
     todo_df = present.join(states, "batch_id", "left").where(
