@@ -128,7 +128,7 @@ def write_run(spark: SparkSession, store: OrderStore, bucketed: DataFrame, batch
     store.append_ledger(_entries(spark, _entries_rows))
 
     staging = store.path(f"staging/run_id={run_id}")
-    (bucketed.where(F.col("batch_id").isin(batch_ids))
+    (bucketed.where(F.col("batch_id").isin(batch_ids)).select(*staged_columns(profile))
      .write.mode("overwrite").partitionBy("batch_id").parquet(staging))
     staged = spark.read.parquet(staging)
 
@@ -154,6 +154,15 @@ def write_run(spark: SparkSession, store: OrderStore, bucketed: DataFrame, batch
     return store.current().where(F.col("run_id") == run_id).select(*STATS_COLUMNS)
 
 
+def staged_columns(profile: DatasetProfile) -> list[str]:
+    """What the outputs read from a run's staged lines (the per-rule intermediates that
+    only served the bucket decision are not staged)."""
+    per_col = [f"{p}_{c}" for c in profile.column_names
+               for p in ("v", "m", "exp", "fill", "te", "ve", "st")]
+    return ["batch_id", "row_no", *profile.column_names, *per_col, "reasons", "needs_fix",
+            "bucket", "dup_kind", "dup_reason"]
+
+
 CSV_CLEAN_COLUMNS = ol.CLEAN_ORDER_COLUMNS + ["revenue", "order_month", "sla_breached"]
 
 
