@@ -242,3 +242,71 @@ def batch_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return per_batch.join(b, "batch_id").select(
         "batch_id", "file_name", "source", "received_at", "orders", "revenue",
         "first_order_date", "last_order_date")
+
+
+# ---- the same results stated in SQL over the stored tables (cross-checks) -----------
+
+MONTHLY_REVENUE_SQL = """
+SELECT order_month AS month, SUM(revenue) AS revenue, COUNT(*) AS orders
+FROM loaded_orders GROUP BY order_month
+"""
+
+REVENUE_BY_CATEGORY_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY SUM(revenue) DESC, category ASC) AS INTEGER) AS rank,
+       category AS label, SUM(revenue) AS revenue, COUNT(*) AS orders
+FROM loaded_orders GROUP BY category
+"""
+
+REVENUE_BY_REGION_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY SUM(revenue) DESC, region ASC) AS INTEGER) AS rank,
+       region AS label, SUM(revenue) AS revenue, COUNT(*) AS orders
+FROM loaded_orders GROUP BY region
+"""
+
+TOP_CITIES_SQL = """
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY SUM(revenue) DESC, city ASC) AS INTEGER) AS rank,
+         city AS label, SUM(revenue) AS revenue, COUNT(*) AS orders
+  FROM loaded_orders GROUP BY city) t
+WHERE rank <= 10
+"""
+
+COUNT_BY_STATUS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, status ASC) AS INTEGER) AS rank,
+       status AS label, COUNT(*) AS orders
+FROM loaded_orders GROUP BY status
+"""
+
+SLA_BY_REGION_MONTH_SQL = """
+SELECT region, order_month AS month, COUNT(sla_breached) AS measured,
+       COUNT(*) FILTER (WHERE sla_breached) AS breached
+FROM loaded_orders GROUP BY region, order_month
+"""
+
+CATEGORY_MONTH_SQL = """
+SELECT category, order_month AS month, SUM(revenue) AS revenue, COUNT(*) AS orders
+FROM loaded_orders GROUP BY category, order_month
+"""
+
+DATE_RANGE_SQL = """
+SELECT MIN(order_date) AS min_date, MAX(order_date) AS max_date FROM loaded_orders
+"""
+
+BATCH_LINEAGE_SQL = """
+SELECT o.batch_id, b.file_name, b.source, b.received_at, COUNT(*) AS orders,
+       SUM(o.revenue) AS revenue, MIN(o.order_date) AS first_order_date,
+       MAX(o.order_date) AS last_order_date
+FROM loaded_orders o JOIN batches b ON o.batch_id = b.batch_id
+GROUP BY o.batch_id, b.file_name, b.source, b.received_at
+"""
+
+FILTER_OPTIONS_SQL = """
+SELECT column_name, value,
+       CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY value) AS INTEGER) AS position
+FROM (
+  SELECT DISTINCT 'region' AS column_name, region AS value FROM loaded_orders
+  UNION SELECT DISTINCT 'category', category FROM loaded_orders
+  UNION SELECT DISTINCT 'status', status FROM loaded_orders
+  UNION SELECT DISTINCT 'city', city FROM loaded_orders) v
+WHERE value IS NOT NULL AND value <> ''
+"""

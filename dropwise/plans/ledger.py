@@ -69,3 +69,26 @@ def upload_history(spark: SparkSession, folder: str, limit: int = 20) -> DataFra
     return (top.join(st, "batch_id")
             .select(F.row_number().over(w).cast("int").alias("rank"), "batch_id", "file_name",
                     "received_at", "status", "size_bytes"))
+
+
+# ---- the same result stated in SQL over the status log (cross-check) ----------------
+
+BATCH_STATUS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM batch_events),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY batch_id ORDER BY event_at DESC, event_id DESC) AS rn
+      FROM ev),
+f AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY batch_id ORDER BY event_at DESC, event_id DESC) AS rn
+      FROM ev WHERE status = 'FAILED'),
+a AS (SELECT batch_id, MIN(event_at) FILTER (WHERE status = 'PROCESSING') AS started_at,
+             COUNT(DISTINCT event_id) FILTER (WHERE status = 'QUEUED') AS queued
+      FROM ev GROUP BY batch_id)
+SELECT b.batch_id, COALESCE(r.status, 'QUEUED') AS status, r.stage,
+       CASE WHEN r.status = 'FAILED' THEN substring(f.message, 1, 2000) END AS error_message,
+       b.received_at, a.started_at,
+       CASE WHEN r.status = 'COMPLETED' THEN r.event_at END AS completed_at,
+       CAST(GREATEST(COALESCE(a.queued, 0), 1) AS INTEGER) AS attempts
+FROM batches b
+LEFT JOIN r ON r.batch_id = b.batch_id AND r.rn = 1
+LEFT JOIN f ON f.batch_id = b.batch_id AND f.rn = 1
+LEFT JOIN a ON a.batch_id = b.batch_id
+"""

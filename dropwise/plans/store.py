@@ -347,3 +347,8 @@ def ledger_shares(spark: SparkSession, folder: str, store_root: str | None = Non
     """Per batch of the load: lines loaded, rejected as invalid and dropped as duplicates,
     as counts and percentage shares."""
     return ol.ledger_shares_of(order_batch_load(spark, folder, store_root))
+
+
+BATCH_RESET_SQL = """
+SELECT * FROM loaded_orders WHERE batch_id <> (SELECT MIN(batch_id) FROM loaded_orders)
+"""
