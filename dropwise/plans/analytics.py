@@ -103,12 +103,15 @@ def top_cities(spark: SparkSession, folder: str, filters: RecordFilters | None =
     return revenue_by_of(_orders(spark, folder, filters), "city", limit)
 
 
+def count_by_of(orders: DataFrame, column: str) -> DataFrame:
+    agg = orders.groupBy(F.col(column).alias("label")).agg(F.count(F.lit(1)).alias("orders"))
+    return _ranked(agg, [F.desc("orders"), F.asc("label")]).select("rank", "label", "orders")
+
+
 def count_by_status(spark: SparkSession, folder: str,
                     filters: RecordFilters | None = None) -> DataFrame:
     """Orders per status, most frequent first."""
-    agg = _orders(spark, folder, filters).groupBy(F.col("status").alias("label")).agg(
-        F.count(F.lit(1)).alias("orders"))
-    return _ranked(agg, [F.desc("orders"), F.asc("label")]).select("rank", "label", "orders")
+    return count_by_of(_orders(spark, folder, filters), "status")
 
 
 def sla_by_region_of(orders: DataFrame) -> DataFrame:

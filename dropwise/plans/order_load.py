@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from dropwise.operators.canonical import BROADCAST_MAX_ROWS, attach_canonical, c
 from dropwise.operators.clean import clean, prepare
 from dropwise.operators.dedupe import assign_buckets
 from dropwise.profile import DatasetProfile, load_profile
+from dropwise.session import materialize
 from dropwise.sources import tables
 
 TODAY = date(2026, 12, 31)
@@ -52,10 +52,10 @@ def cleaned_lines(lines: DataFrame, profile: DatasetProfile, today: date = TODAY
                   broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every line with every rule evaluated (see :mod:`dropwise.operators.clean`).
 
-    The canonical map is persisted and counted once; it is broadcast only when that count
-    is within ``broadcast_max_rows``, else joined by shuffle."""
+    The canonical map is checkpointed and counted once; it is broadcast only when that
+    count is within ``broadcast_max_rows``, else joined by shuffle."""
     prep = prepare(lines, profile)
-    cmap = canonical_map(prep, profile).persist()
+    cmap = materialize(canonical_map(prep, profile))
     small = cmap.count() <= broadcast_max_rows
     return clean(attach_canonical(prep, cmap, profile, broadcast=small), profile, today)
 
@@ -63,11 +63,11 @@ def cleaned_lines(lines: DataFrame, profile: DatasetProfile, today: date = TODAY
 def bucketed_lines(inputs: LoadInputs, profile: DatasetProfile, today: date = TODAY,
                    cleaned: DataFrame | None = None) -> DataFrame:
     """Cleaned lines with their bucket. The duplicate rules read the cleaned lines in
-    several branches (aggregates and the final join), so they are persisted once here;
-    a load job passes ``cleaned`` read back from its staging table instead."""
+    several branches (aggregates and the final join), so they are checkpointed once here:
+    computed once, and later plans (and recovery after a lost executor) start from the
+    written copy."""
     if cleaned is None:
-        cleaned = cleaned_lines(inputs.lines, profile, today).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        cleaned = materialize(cleaned_lines(inputs.lines, profile, today))
     return assign_buckets(cleaned, inputs.arrival, inputs.history, profile)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dropwise.operators import accounting
 from dropwise.plans import order_load as ol
-from dropwise.plans.ledger import batch_status_of, distinct_events
+from dropwise.plans.ledger import MESSAGE_MAX, batch_status_of, distinct_events
 from dropwise.profile import DatasetProfile, load_profile
 from dropwise.sources import tables
 
@@ -121,36 +121,43 @@ def batch_states(spark: SparkSession, folder: str, store: OrderStore) -> DataFra
 def write_run(spark: SparkSession, store: OrderStore, bucketed: DataFrame, batch_ids: list[int],
               profile: DatasetProfile, run_id: str) -> DataFrame:
     """Stage the run's bucketed lines, derive and write every output, then publish.
-    Returns the run's per-batch accounting."""
-    now = _now()
-    spark.sparkContext.setJobDescription(f"load run {run_id}: staging")
-    _entries_rows = [(b, run_id, "PROCESSING", "validating", now, 1, None) for b in batch_ids]
-    store.append_ledger(_entries(spark, _entries_rows))
-
-    staging = store.path(f"staging/run_id={run_id}")
-    (bucketed.where(F.col("batch_id").isin(batch_ids)).select(*staged_columns(profile))
-     .write.mode("overwrite").partitionBy("batch_id").parquet(staging))
-    staged = spark.read.parquet(staging)
-
-    def out(df: DataFrame) -> DataFrame:
-        return df.withColumn("run_id", F.lit(run_id))
-
-    spark.sparkContext.setJobDescription(f"load run {run_id}: outputs")
-    clean = ol.clean_orders_of(staged, profile)
-    out(clean).write.mode("append").partitionBy("batch_id", "run_id").parquet(store.path("orders"))
-    rejected = ol.rejected_rows_of(staged, profile)
-    out(rejected).write.mode("append").partitionBy("batch_id", "run_id").parquet(store.path("rejected"))
-    summary = accounting.batch_summary(staged, profile).persist()
-    out(accounting.issue_counts(summary)).write.mode("append") \
-        .partitionBy("batch_id", "run_id").parquet(store.path("issues"))
-    write_clean_csv(clean, store.path(f"processed/run_id={run_id}"))
-    write_rejected_csv(rejected, profile, store.path(f"rejected_csv/run_id={run_id}"))
-    stats = accounting.batch_stats(summary)
-
-    done = _now()
-    store.append_ledger(_entries(
-        spark, [(b, run_id, "COMPLETED", "completed", done, 2, None) for b in batch_ids], stats))
-    summary.unpersist()
+    Returns the run's per-batch accounting. A failure records FAILED entries (with the
+    stage and the first 2,000 characters of the error) and is raised again."""
+    stage = "validating"
+
+    def mark(status: str, stage_name: str, stats: DataFrame | None = None, message=None):
+        store.append_ledger(_entries(spark, [(b, run_id, status, stage_name, _now(), 1, message)
+                                             for b in batch_ids], stats))
+
+    mark("PROCESSING", stage)
+    try:
+        staging = store.path(f"staging/run_id={run_id}")
+        (bucketed.where(F.col("batch_id").isin(batch_ids)).select(*staged_columns(profile))
+         .write.mode("overwrite").partitionBy("batch_id").parquet(staging))
+        staged = spark.read.parquet(staging)
+
+        def out(df: DataFrame) -> DataFrame:
+            return df.withColumn("run_id", F.lit(run_id))
+
+        stage = "storing"
+        mark("PROCESSING", stage)
+        clean = ol.clean_orders_of(staged, profile)
+        out(clean).write.mode("append").partitionBy("batch_id", "run_id").parquet(store.path("orders"))
+        rejected = ol.rejected_rows_of(staged, profile)
+        out(rejected).write.mode("append").partitionBy("batch_id", "run_id").parquet(
+            store.path("rejected"))
+        summary = accounting.batch_summary(staged, profile).persist()
+        out(accounting.issue_counts(summary)).write.mode("append") \
+            .partitionBy("batch_id", "run_id").parquet(store.path("issues"))
+        write_clean_csv(clean, store.path(f"processed/run_id={run_id}"))
+        write_rejected_csv(rejected, profile, store.path(f"rejected_csv/run_id={run_id}"))
+        stage = "loading"
+        stats = accounting.batch_stats(summary)
+        mark("COMPLETED", "completed", stats)
+        summary.unpersist()
+    except Exception as exc:
+        mark("FAILED", stage, message=str(exc)[:MESSAGE_MAX])
+        raise
     return store.current().where(F.col("run_id") == run_id).select(*STATS_COLUMNS)
 
 
@@ -338,9 +345,22 @@ def rejected_csv_export(spark: SparkSession, folder: str,
 
 
 def batch_retry(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Retry every failed batch that has order rows; their accounting after the reload."""
+    """Retry every batch whose logged status is FAILED and that has order rows; returns
+    their accounting. Batches a previous call already reloaded are not loaded again, so
+    calling it twice returns the same rows."""
     from dropwise.session import store_root_for
-    return retry_batches(spark, folder, store_root or store_root_for(spark, folder, "retry"))
+    root = store_root or store_root_for(spark, folder, "retry")
+    store = OrderStore(spark, root)
+    logged = batch_status_of(tables.batches(spark, folder), tables.batch_events(spark, folder))
+    failed = (logged.where(F.col("status") == "FAILED").select("batch_id")
+              .join(tables.order_rows(spark, folder).select("batch_id"), "batch_id", "left_semi"))
+    still = (failed.join(batch_states(spark, folder, store), "batch_id")
+             .where(F.col("status") == "FAILED").select("batch_id"))
+    # One id per batch to retry: bounded by the number of uploads.
+    todo = sorted(r["batch_id"] for r in still.collect())
+    if todo:
+        retry_batches(spark, folder, root, todo)
+    return accounting_of(spark, store, failed)
 
 
 def ledger_shares(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:

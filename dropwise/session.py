@@ -51,10 +51,16 @@ def work_root(spark: SparkSession) -> str:
 
 
 def store_root_for(spark: SparkSession, folder: str, name: str = "store") -> str:
-    """A store folder under the working root, one per input folder."""
+    """A store folder under the working root, one per input folder, code version and
+    profile (a changed rule set never reads a store written under the old one)."""
     import hashlib
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/{name}-{digest}"
+    from pathlib import Path
+
+    import dropwise
+    profile = (Path(dropwise.__file__).parent / "profiles" / "operations_orders.json").read_bytes()
+    key = folder.rstrip("/").encode() + dropwise.__version__.encode() + profile
+    digest = hashlib.sha1(key).hexdigest()[:12]
+    return f"{work_root(spark)}/dropwise/{name}-{digest}"
 
 
 def materialize(df):
