@@ -18,9 +18,13 @@ NULL_TOKENS = ("na", "n/a", "null", "none", "nan", "-", "--", "?")
 OTHER_WS = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace() and ch != " ")
 
 
+_OTHER_WS_EDGE = "(?s)^[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in OTHER_WS) + "]|[" + \
+    "".join(f"\\x{{{ord(ch):x}}}" for ch in OTHER_WS) + "]$"
+
+
 def _edge_is_other_ws(t: Column) -> Column:
-    return (F.substring(t, 1, 1).isin(*OTHER_WS)
-            | F.substring(t, -1, 1).isin(*OTHER_WS))
+    """First or last character is white space other than a plain space."""
+    return t.rlike(_OTHER_WS_EDGE)
 
 
 def trim_ws(c: Column) -> Column:

@@ -22,6 +22,7 @@ from dropwise.profile import DatasetProfile
 # Above this many (batch, column, spelling) entries the map is joined by shuffle instead of
 # being broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+SEP = "\u0001"
 
 
 def title_columns(profile: DatasetProfile) -> list[str]:
@@ -71,16 +72,17 @@ def attach_canonical(prepared: DataFrame, cmap: DataFrame, profile: DatasetProfi
                      broadcast: bool) -> DataFrame:
     """Add ``canon_<col>`` for every title-case column by joining the canonical map.
 
-    With ``broadcast`` the map goes to every task and the lines are not shuffled; the
-    caller decides from the map's row count."""
+    Every column joins the same, unfiltered map on (batch, column name + spelling), so
+    with ``broadcast`` the map is shipped once and reused by all the joins, and the lines
+    are not shuffled; the caller decides from the map's row count."""
+    side = cmap.select(F.col("batch_id").alias("cb"),
+                       F.concat_ws(SEP, "column_name", "form_key").alias("ck"),
+                       F.col("canonical").alias("cc"))
+    if broadcast:
+        side = F.broadcast(side)
     out = prepared
     for c in title_columns(profile):
-        side = cmap.where(F.col("column_name") == c).select(
-            F.col("batch_id").alias(f"cb_{c}"), F.col("form_key").alias(f"ck_{c}"),
-            F.col("canonical").alias(f"canon_{c}"))
-        if broadcast:
-            side = F.broadcast(side)
-        cond = ((out["batch_id"] == side[f"cb_{c}"])
-                & (F.lower(out[f"f_{c}"]) == side[f"ck_{c}"]))
-        out = out.join(side, cond, "left").drop(f"cb_{c}", f"ck_{c}")
+        key = F.concat_ws(SEP, F.lit(c), F.lower(out[f"f_{c}"]))
+        out = (out.join(side, (out["batch_id"] == side["cb"]) & (key == side["ck"]), "left")
+               .withColumnRenamed("cc", f"canon_{c}").drop("cb", "ck"))
     return out

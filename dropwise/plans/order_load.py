@@ -60,6 +60,14 @@ def cleaned_lines(lines: DataFrame, profile: DatasetProfile, today: date = TODAY
     return clean(attach_canonical(prep, cmap, profile, broadcast=small), profile, today)
 
 
+def bucket_input_columns(profile: DatasetProfile) -> list[str]:
+    """Columns of the cleaned lines that the duplicate rules and the load outputs read."""
+    per_col = [f"{p}_{c}" for c in profile.column_names
+               for p in ("v", "m", "exp", "fill", "te", "ve", "st")]
+    return ["batch_id", "row_no", *profile.column_names, *per_col, "reasons", "invalid",
+            "needs_fix"]
+
+
 def bucketed_lines(inputs: LoadInputs, profile: DatasetProfile, today: date = TODAY,
                    cleaned: DataFrame | None = None) -> DataFrame:
     """Cleaned lines with their bucket. The duplicate rules read the cleaned lines in
@@ -67,7 +75,8 @@ def bucketed_lines(inputs: LoadInputs, profile: DatasetProfile, today: date = TO
     computed once, and later plans (and recovery after a lost executor) start from the
     written copy."""
     if cleaned is None:
-        cleaned = materialize(cleaned_lines(inputs.lines, profile, today))
+        cleaned = materialize(cleaned_lines(inputs.lines, profile, today)
+                              .select(*bucket_input_columns(profile)))
     return assign_buckets(cleaned, inputs.arrival, inputs.history, profile)
 
 

@@ -6,6 +6,7 @@ new dataset needs a new profile, not new code.
 """
 from __future__ import annotations
 
+import functools
 import json
 from dataclasses import dataclass, field
 from datetime import date
@@ -52,7 +53,7 @@ class DatasetProfile:
     key: str
     sla_days: int
     columns: tuple[ColumnSpec, ...]
-    roles: dict = field(default_factory=dict)
+    roles: dict = field(default_factory=dict, hash=False, compare=False)
     title: str = ""
 
     @property
@@ -112,6 +113,7 @@ def parse_profile(raw: dict) -> DatasetProfile:
                           columns=tuple(cols), roles=roles, title=raw.get("title", ""))
 
 
+@functools.lru_cache(maxsize=16)
 def load_profile(name_or_path: str = "operations_orders") -> DatasetProfile:
     path = Path(name_or_path)
     if not path.suffix:
