@@ -28,9 +28,8 @@ def _write_snapshot(path: str):
 def batch_status_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Current status, stage and event time per batch after consuming the status log."""
     root = root or store_root_for(spark, folder, "status-stream")
-    events = (spark.readStream.schema(tables.BATCH_EVENTS_SCHEMA)
-              .option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", "batch_events.parquet").parquet(folder))
+    from dropwise.streaming.ingest import stream_source
+    events = stream_source(spark, folder, "batch_events")
     state = (events.dropDuplicates(["event_id"]).groupBy("batch_id").agg(
         F.max_by(F.struct("status", "stage", "event_at"), F.struct("event_at", "event_id")).alias("last"),
         F.count(F.lit(1)).alias("events")))
