@@ -270,3 +270,69 @@ def insights_all(spark: SparkSession, folder: str) -> DataFrame:
                      F.lit("Latest upload data quality").alias("title"), detail.alias("detail"),
                      F.lit(0).alias("sub_order"))
     return I.ordered_insights(I.business_insights(orders).unionByName(rule5), orders)
+
+
+def malformed_rejects(mal: DataFrame) -> DataFrame:
+    """Malformed lines as rejected rows: kind 'malformed', the reason, and the raw fields
+    keyed field_1..field_n."""
+    keys = F.transform(F.sequence(F.lit(1), F.size("fields")),
+                       lambda i: F.concat(F.lit("field_"), i.cast("string")))
+    return mal.select(F.col("file_id").alias("batch_id"), F.col("line").alias("row_number"),
+                      F.lit("malformed").alias("kind"), F.array("reason").alias("reasons"),
+                      F.map_from_arrays(keys, F.col("fields")).alias("raw_data"))
+
+
+def load_files(spark: SparkSession, folder: str, store_root: str,
+               drop: DataFrame | None = None) -> DataFrame:
+    """Ingest uploads into a store (same layout as the order store, batch = file): raw
+    bytes of accepted files kept unchanged, clean orders, rejected rows (malformed lines
+    included), issue counts, and a ledger entry per file - COMPLETED with its counts, or
+    FAILED with its error code. Files already in the store's ledger are not written again.
+    Returns every file's status and accounting."""
+    import uuid
+
+    from dropwise.plans import store as S
+    profile = load_profile()
+    drop = drop if drop is not None else tables.drop_files(spark, folder)
+    result = ingest_files(spark, folder, drop)
+    store = S.OrderStore(spark, store_root)
+    seen = store.ledger().select("batch_id").distinct()
+    todo_df = result.status.join(seen.withColumnRenamed("batch_id", "file_id"), "file_id",
+                                 "left_anti")
+    # One row per new upload: bounded by the number of files, not their contents.
+    todo = {r["file_id"]: r for r in todo_df.collect()}
+    if not todo:
+        return result.status
+    run_id = uuid.uuid4().hex
+    ids = list(todo)
+
+    def out(df: DataFrame) -> DataFrame:
+        return df.where(F.col("batch_id").isin(ids)).withColumn("run_id", F.lit(run_id))
+    raw = (drop.where(F.col("file_id").isin(ids))
+           .join(result.status.where(F.col("status") == "completed").select("file_id"), "file_id",
+                 "left_semi"))
+    raw.write.mode("append").parquet(store.path(f"raw/run_id={run_id}"))
+    staged = result.bucketed
+    out(ol.clean_orders_of(staged, profile)).write.mode("append") \
+        .partitionBy("batch_id", "run_id").parquet(store.path("orders"))
+    rejected = ol.rejected_rows_of(staged, profile).unionByName(malformed_rejects(result.malformed))
+    out(rejected).write.mode("append").partitionBy("batch_id", "run_id").parquet(store.path("rejected"))
+    out(result.issues.withColumnRenamed("file_id", "batch_id")).write.mode("append") \
+        .partitionBy("batch_id", "run_id").parquet(store.path("issues"))
+    stats = result.status.where(F.col("status") == "completed").select(
+        F.col("file_id").alias("batch_id"), "total_rows", "valid_rows", "invalid_rows",
+        "duplicate_rows", "success_rate", "quality_score")
+    now = S._now()
+    entries = [(f, run_id if r["status"] == "completed" else None,
+                "COMPLETED" if r["status"] == "completed" else "FAILED",
+                "completed" if r["status"] == "completed" else "validating", now, 1,
+                r["error_code"]) for f, r in todo.items()]
+    store.append_ledger(S._entries(spark, entries, stats))
+    return result.status
+
+
+def csv_file_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Ingest every upload into the working folder's file store; per-file status and
+    accounting (the same rows as :func:`csv_file_ingest`)."""
+    from dropwise.session import store_root_for
+    return load_files(spark, folder, store_root or store_root_for(spark, folder, "files"))

@@ -65,3 +65,18 @@ def test_delimiter_ties_and_default(spark):
     items = [("a.csv", b"a;b,c|d\tx\r\n"), ("b.csv", b"abc\r\n"), ("c.csv", b"a|b|c;d\n")]
     facts = cf.with_delimiter(cf.file_facts(_files(spark, items)))
     assert [r["delimiter"] for r in facts.orderBy("file_id").collect()] == [",", ",", "|"]
+
+
+def test_load_files_writes_store_once(spark, small, scratch):
+    from dropwise.plans import store as S
+    first = {r["file_id"]: r.asDict() for r in fi.load_files(spark, small, scratch).collect()}
+    second = {r["file_id"]: r.asDict() for r in fi.load_files(spark, small, scratch).collect()}
+    assert first == second
+    st = S.OrderStore(spark, scratch)
+    led = {r["batch_id"]: r["status"] for r in st.current().collect()}
+    assert led == {f: ("COMPLETED" if r["status"] == "completed" else "FAILED")
+                   for f, r in first.items()}
+    rej = st.rejected()
+    n_mal = rej.where(F.col("kind") == "malformed").count()
+    assert n_mal == sum(1 for _ in fi.malformed_lines(spark, small).collect())
+    assert st.orders().groupBy("order_id").count().where("count > 1").count() == 0
