@@ -174,8 +174,11 @@ CSV_CLEAN_COLUMNS = ol.CLEAN_ORDER_COLUMNS + ["revenue", "order_month", "sla_bre
 
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:
-    """One CSV with header per batch (a batch is one upload, written by one task)."""
-    (clean.repartition("batch_id").sortWithinPartitions("batch_id", "row_no")
+    """One CSV folder with header per batch, rows in line order.
+
+    Range partitioning on (batch, line) spreads a large batch over several writer tasks;
+    each batch folder's part files, taken in name order, are its rows in order."""
+    (clean.repartitionByRange("batch_id", "row_no").sortWithinPartitions("batch_id", "row_no")
      .select("batch_id", *CSV_CLEAN_COLUMNS)
      .write.mode("overwrite").partitionBy("batch_id").option("header", True)
      .option("dateFormat", "yyyy-MM-dd").option("ignoreLeadingWhiteSpace", False)
@@ -189,8 +192,9 @@ def rejected_csv_rows(rejected: DataFrame, profile: DatasetProfile) -> DataFrame
 
 
 def write_rejected_csv(rejected: DataFrame, profile: DatasetProfile, path: str) -> None:
-    """One CSV with header per batch, ordered by line number."""
-    (rejected_csv_rows(rejected, profile).repartition("batch_id")
+    """One CSV folder with header per batch, ordered by line number (range-partitioned
+    like :func:`write_clean_csv`)."""
+    (rejected_csv_rows(rejected, profile).repartitionByRange("batch_id", "row_number")
      .sortWithinPartitions("batch_id", "row_number")
      .write.mode("overwrite").partitionBy("batch_id").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
