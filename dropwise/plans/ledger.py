@@ -92,3 +92,19 @@ LEFT JOIN r ON r.batch_id = b.batch_id AND r.rn = 1
 LEFT JOIN f ON f.batch_id = b.batch_id AND f.rn = 1
 LEFT JOIN a ON a.batch_id = b.batch_id
 """
+
+BATCH_RESUME_SQL = f"""
+WITH s AS ({BATCH_STATUS_SQL})
+SELECT batch_id, status AS latest_status, stage AS latest_stage, received_at,
+       CAST(ROW_NUMBER() OVER (ORDER BY received_at, batch_id) AS INTEGER) AS resume_rank
+FROM s WHERE status IN ('QUEUED', 'PROCESSING')
+"""
+
+UPLOAD_HISTORY_SQL = f"""
+WITH s AS ({BATCH_STATUS_SQL})
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY b.received_at DESC, b.batch_id DESC) AS INTEGER) AS rank,
+       b.batch_id, b.file_name, b.received_at, s.status, b.size_bytes
+FROM batches b JOIN s ON s.batch_id = b.batch_id
+ORDER BY b.received_at DESC, b.batch_id DESC
+LIMIT 20
+"""
