@@ -53,7 +53,9 @@ def assign_buckets(cleaned: DataFrame, arrival: DataFrame, history: DataFrame,
     g = per_group.select(*[F.col(c).alias(f"g_{c}") for c in ["batch_id", *vals]],
                          "first_same", "first_row", "owner", "history_batch",
                          F.lit(True).alias("g_ok"))
-    cond = (~cleaned["invalid"] == g["g_ok"]) & (cleaned["batch_id"] == g["g_batch_id"])
+    # Invalid lines never match (they keep null group columns); the rest match their group
+    # on the batch and every cleaned value, nulls equal.
+    cond = ((~cleaned["invalid"]) == g["g_ok"]) & (cleaned["batch_id"] == g["g_batch_id"])
     for v in vals:
         cond = cond & cleaned[v].eqNullSafe(g[f"g_{v}"])
     joined = cleaned.join(g, cond, "left").drop(*[f"g_{c}" for c in ["batch_id", *vals]], "g_ok")

@@ -7,16 +7,21 @@ completed earlier in arrival order (received_at, then file_id) - the same aggreg
 the batch load, so all files are judged in one job."""
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dropwise.functions.numbers import pct_half_up
+from dropwise.functions.text import safe_file_name
 from dropwise.operators import accounting
+from dropwise.plans import insights as I
 from dropwise.plans import order_load as ol
+from dropwise.plans import store as S
 from dropwise.profile import DatasetProfile, load_profile
 from dropwise.sources import csv_files as cf
-from dropwise.session import materialize
+from dropwise.session import materialize, store_root_for
 from dropwise.sources import tables
 
 
@@ -138,7 +143,6 @@ def duplicate_file_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 def safe_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """Safe stored names of uploaded files and order batches."""
-    from dropwise.functions.text import safe_file_name
     f = tables.drop_files(spark, folder).select(F.lit("drop_files").alias("source"),
                                                 F.col("file_id").alias("id"), "file_name")
     b = tables.batches(spark, folder).select(F.lit("batches").alias("source"),
@@ -200,7 +204,6 @@ def file_quality_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_kpis_of(status: DataFrame) -> DataFrame:
-    from dropwise.functions.numbers import pct_half_up
     done = F.col("status") == "completed"
 
     def total(c: str):
@@ -252,7 +255,6 @@ ISSUE_LABEL = {"missing": "missing values", "invalid_type": "wrong data types",
 def insights_all(spark: SparkSession, folder: str) -> DataFrame:
     """Business rules 1-4 and the latest-upload quality rule, ordered warning, positive,
     info."""
-    from dropwise.plans import insights as I
     orders = tables.loaded_orders(spark, folder)
     q = latest_quality_of(spark, folder, ingest(spark, folder))
     label = F.try_element_at(F.create_map(*[x for k, v in ISSUE_LABEL.items()
@@ -289,9 +291,7 @@ def load_files(spark: SparkSession, folder: str, store_root: str,
     included), issue counts, and a ledger entry per file - COMPLETED with its counts, or
     FAILED with its error code. Files already in the store's ledger are not written again.
     Returns every file's status and accounting."""
-    import uuid
 
-    from dropwise.plans import store as S
     profile = load_profile()
     drop = drop if drop is not None else tables.drop_files(spark, folder)
     result = ingest_files(spark, folder, drop)
@@ -334,5 +334,4 @@ def load_files(spark: SparkSession, folder: str, store_root: str,
 def csv_file_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Ingest every upload into the working folder's file store; per-file status and
     accounting (the same rows as :func:`csv_file_ingest`)."""
-    from dropwise.session import store_root_for
     return load_files(spark, folder, store_root or store_root_for(spark, folder, "files"))

@@ -1,8 +1,14 @@
 """Spark session and working-folder helpers."""
 from __future__ import annotations
 
+import hashlib
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
+import dropwise
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -44,7 +50,6 @@ def work_root(spark: SparkSession) -> str:
         return d.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    import tempfile
     d = tempfile.mkdtemp(prefix="dropwise-")
     spark.sparkContext.setCheckpointDir(d)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -53,10 +58,6 @@ def work_root(spark: SparkSession) -> str:
 def store_root_for(spark: SparkSession, folder: str, name: str = "store") -> str:
     """A store folder under the working root, one per input folder, code version and
     profile (a changed rule set never reads a store written under the old one)."""
-    import hashlib
-    from pathlib import Path
-
-    import dropwise
     profile = (Path(dropwise.__file__).parent / "profiles" / "operations_orders.json").read_bytes()
     key = folder.rstrip("/").encode() + dropwise.__version__.encode() + profile
     digest = hashlib.sha1(key).hexdigest()[:12]

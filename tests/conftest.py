@@ -31,8 +31,8 @@ def small(data_dir):
 
 @pytest.fixture(scope="session")
 def odd(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
 
 
 @pytest.fixture()

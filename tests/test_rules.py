@@ -3,7 +3,6 @@ made up for the test)."""
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from dropwise.plans import order_load as ol
 from dropwise.profile import load_profile
