@@ -80,3 +80,11 @@ def test_load_files_writes_store_once(spark, small, scratch):
     n_mal = rej.where(F.col("kind") == "malformed").count()
     assert n_mal == sum(1 for _ in fi.malformed_lines(spark, small).collect())
     assert st.orders().groupBy("order_id").count().where("count > 1").count() == 0
+
+
+def test_parse_error_on_oversized_field(spark):
+    # Made-up broken file: an unterminated quote swallows the rest of a large file, giving
+    # one field beyond the CSV reader's field size limit.
+    body = (HEADER + "\r\n" + GOOD + "\r\n" + 'ORD-0000000002,"' + "x" * 200_000 + "\r\n").encode()
+    p = fi.parse_files(_files(spark, [("big.csv", body)]), load_profile())
+    assert [r["error_code"] for r in p.screening.collect()] == ["parse_error"]
