@@ -76,3 +76,29 @@ def test_reasons_match_model(spark, small):
 def test_plan_has_no_python_udf(spark, small):
     plan = ol.clean_orders(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_file_ingest_accounting_matches_model(spark, small):
+    from dropwise.plans import file_ingest as fi
+    profile = load_profile()
+    status = {r["file_id"]: r for r in fi.csv_file_ingest(spark, small).collect()}
+    completed = {f for f, r in status.items() if r["status"] == "completed"}
+    recs = [r.asDict() for r in fi.file_records(spark, small).collect() if r["file_id"] in completed]
+    lines = [dict(batch_id=r["file_id"], row_no=r["line"], **{c: r[c] for c in profile.column_names})
+             for r in recs]
+    arrival = {r["file_id"]: (r["received_at"], r["file_id"])
+               for r in tables.drop_files(spark, small).select("file_id", "received_at").collect()}
+    history = {r["order_id"] for r in tables.loaded_orders(spark, small).select("order_id").collect()}
+    model = M.buckets(lines, profile, arrival, history)
+    malformed = {}
+    for r in fi.malformed_lines(spark, small).collect():
+        if r["file_id"] in completed:
+            malformed[r["file_id"]] = malformed.get(r["file_id"], 0) + 1
+    for f in completed:
+        mine = [v for (b, _), v in model.items() if b == f]
+        valid = sum(v[0] == "valid" for v in mine)
+        dup = sum(v[0] == "duplicate" for v in mine)
+        inv = sum(v[0] == "invalid" for v in mine) + malformed.get(f, 0)
+        r = status[f]
+        assert (r["total_rows"], r["valid_rows"], r["invalid_rows"], r["duplicate_rows"]) == \
+            (valid + dup + inv, valid, inv, dup)
