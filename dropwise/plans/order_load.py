@@ -341,4 +341,5 @@ def rejected_page(spark: SparkSession, folder: str, kind: str = "invalid", page:
         sel = sel.where(F.col("kind") != "duplicate")
     elif kind == "duplicate":
         sel = sel.where(F.col("kind") == "duplicate")
-    return page_of(sel, [F.asc("row_number"), F.asc("kind")], page, page_size)
+    return page_of(sel, [F.asc("row_number"), F.asc("kind")], page, page_size).select(
+        "batch_id", "row_number", "kind", "reasons", "raw_data", "total", "pages")
