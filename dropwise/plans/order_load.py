@@ -55,9 +55,11 @@ def cleaned_lines(lines: DataFrame, profile: DatasetProfile, today: date = TODAY
                   broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every line with every rule evaluated (see :mod:`dropwise.operators.clean`).
 
-    The canonical map is checkpointed and counted once; it is broadcast only when that
-    count is within ``broadcast_max_rows``, else joined by shuffle."""
-    prep = prepare(lines, profile)
+    The trimmed lines are checkpointed, so the spelling map and the rules both start from
+    them without trimming twice. The canonical map is checkpointed and counted once; it is
+    broadcast only when that count is within ``broadcast_max_rows``, else joined by
+    shuffle."""
+    prep = materialize(prepare(lines, profile))
     cmap = materialize(canonical_map(prep, profile))
     small = cmap.count() <= broadcast_max_rows
     return clean(attach_canonical(prep, cmap, profile, broadcast=small), profile, today)
