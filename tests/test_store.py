@@ -31,3 +31,21 @@ def test_reset_hides_batch_and_retry_refuses(spark, small, scratch):
 def test_merge_never_duplicates(spark, small):
     merged = S.loaded_orders_merge(spark, small)
     assert merged.groupBy("order_id").count().where("count > 1").count() == 0
+
+
+def test_failed_run_is_recorded_and_invisible(spark, small, scratch):
+    from dropwise.plans import order_load as ol
+    from dropwise.profile import load_profile
+    profile = load_profile()
+    bucketed = ol.bucketed_lines(ol.order_inputs(spark, small), profile)
+    # A run whose staging fails: one column raises when computed (made-up failure).
+    broken = bucketed.withColumn("bucket", F.when(F.col("row_no") > 0, F.raise_error(
+        F.lit("storage write failed " + "x" * 3000))).otherwise(F.col("bucket")))
+    st = S.OrderStore(spark, scratch)
+    b = bucketed.select("batch_id").first()[0]
+    with pytest.raises(Exception):
+        S.write_run(spark, st, broken, [b], profile, "run-broken")
+    cur = st.current().where(F.col("batch_id") == b).first()
+    assert cur["status"] == "FAILED" and cur["stage"] == "validating"
+    assert 0 < len(cur["message"]) <= 2000
+    assert st.orders() is None or st.orders().where(F.col("batch_id") == b).count() == 0
