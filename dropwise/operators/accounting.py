@@ -26,9 +26,18 @@ def _issue_exprs(profile: DatasetProfile) -> dict[tuple[str, str], F.Column]:
     return out
 
 
+_AGGS: dict = {}
+
+
 def batch_summary(lines: DataFrame, profile: DatasetProfile) -> DataFrame:
     """One row per batch: bucket counts, valid lines needing a fix, and every issue count
-    as column ``i|<column>|<type>``."""
+    as column ``i|<column>|<type>``. The aggregate expressions are built once per profile."""
+    if profile not in _AGGS:
+        _AGGS[profile] = _summary_aggs(profile)
+    return lines.groupBy("batch_id").agg(*_AGGS[profile])
+
+
+def _summary_aggs(profile: DatasetProfile) -> list:
     issues = _issue_exprs(profile)
     b = F.col("bucket")
     aggs = [F.count(F.lit(1)).alias("total_rows"),
@@ -37,7 +46,7 @@ def batch_summary(lines: DataFrame, profile: DatasetProfile) -> DataFrame:
             F.count_if(b == "duplicate").alias("duplicate_rows"),
             F.count_if((b == "valid") & F.col("needs_fix")).alias("valid_fixed_rows")]
     aggs += [F.count_if(e).alias(f"i|{c}|{t}") for (c, t), e in issues.items()]
-    return lines.groupBy("batch_id").agg(*aggs)
+    return aggs
 
 
 def batch_stats(summary: DataFrame, extra_invalid: DataFrame | None = None) -> DataFrame:
