@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm.frames import read_table
+from dropwise.llm.frames import filtered, read_table
 from dropwise.llm.suffix_arrays import match_suffixes, suffix_array
 from dropwise.llm.words import LETTERS_AND_DIGITS, Block, blocks, byte_classes, find_words
 
@@ -152,9 +152,10 @@ def contaminated(n_hit: str, n_words: str) -> Column:
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, without those that are contaminated."""
-    found = find_matches(documents.select(F.struct(*documents.columns).alias("_row"), "text"), benchmark)
-    return (found.withColumn("n_hit", words_hit("matches")).where(~contaminated("n_hit", "n_words"))
-            .select("_row.*"))
+    def keep(texts: DataFrame) -> DataFrame:
+        found = find_matches(texts, benchmark).withColumn("n_hit", words_hit("matches"))
+        return found.where(~contaminated("n_hit", "n_words"))
+    return filtered(documents, "text", keep=keep)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

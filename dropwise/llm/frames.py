@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,3 +48,12 @@ def buckets_for(rows: int, per_bucket: int = 20_000) -> int:
 def utf8_bytes(text: str) -> Column:
     """Length of a text column in UTF-8 bytes; null has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def filtered(documents: DataFrame, *needed: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``keep`` returns, with their own columns only.
+
+    ``keep`` gets the ``needed`` columns under their names and may add any others: the rest of
+    the columns are hidden from it under names of their own."""
+    names = {c: c if c in needed else f"_own_{k}" for k, c in enumerate(documents.columns)}
+    return keep(documents.toDF(*names.values())).select(*(F.col(new).alias(old) for old, new in names.items()))
