@@ -227,7 +227,9 @@ def confirmed_links(documents: DataFrame, candidates: DataFrame, size: int, perc
     ends = candidates.select("a").union(candidates.select("b")).groupBy("a").count()
     central = (clusters.join(ends, clusters["node"] == ends["a"]).groupBy("component")
                .agg(F.max_by("node", F.struct("count", -F.col("node"))).alias("centre")))
-    sets = stored(_shingle_sets(documents.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id"), size))
+    # the clustered ids have no size bound, so they are never broadcast
+    clustered = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).hint("shuffle_hash")
+    sets = stored(_shingle_sets(documents.join(clustered, "doc_id"), size))
     parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("shingles")) / BLOCK_BYTES)).cast("long")
     sizes = stored(sets.groupBy("cluster").agg(parts.alias("blocks"))
                    .join(central.withColumnRenamed("component", "cluster"), "cluster"))
