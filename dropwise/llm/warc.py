@@ -7,6 +7,7 @@ gives one nested row for each capture.
 """
 from __future__ import annotations
 
+import gzip
 import uuid
 from collections.abc import Iterator
 
@@ -42,7 +43,7 @@ def _record(kind: str | Column, record_id: Column, block: Column, content_type:
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "2025-01-01T00:00:00Z") -> None:
-    """Write ``pages`` (page_id, url, html) as WARC files into the new folder ``path``.
+    """Write ``pages`` (page_id, url, html) as gzipped WARC files into the new folder ``path``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest
     page_id is stored as response and the others as revisits of it. A null page has an empty
@@ -70,7 +71,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
         _record("request", side("request"), request, "application/http; msgtype=request", date, address, linked),
         _record("metadata", side("metadata"), F.lit(f"via: corpus{END}"), "application/warc-fields", date, address, linked))
     (captures.select(F.explode(records).alias("value")).write.option("lineSep", END)
-     .option("maxRecordsPerFile", RECORDS_IN_FILE).text(path))
+     .option("maxRecordsPerFile", RECORDS_IN_FILE).option("compression", "gzip").text(path))
 
 
 def _parse(content: bytes) -> Iterator[tuple]:
@@ -92,7 +93,7 @@ def _parse(content: bytes) -> Iterator[tuple]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the uncompressed WARC files in a folder, a row each. Files are read whole,
+    """All records of the plain or gzipped WARC files in a folder, a row each. Files are read whole,
     one after the other, so they should stay well below the memory of an executor."""
     names = [part.split()[0] for part in RECORD.split(", ")]
     schema = pa.schema([(n, {"payload": pa.binary(), "content_length": pa.int64()}.get(n, pa.string())) for n in names])
@@ -101,7 +102,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             rows, size = [], 0
             for content in batch.column(0):
-                for row in _parse(content.as_py()):
+                data = content.as_py()
+                for row in _parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                     rows.append(row)
                     size += len(row[-1])
                     if size >= BATCH_BYTES or len(rows) >= RECORDS_IN_FILE:
@@ -131,9 +133,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into archives, read them back, and report how each page was stored."""
     path = f"{work_root(spark)}/archives/{uuid.uuid4().hex}"
     write_archives(read_table(spark, folder, "pages", "page_id", "url", "html"), path)
+    records = stored(read_records(spark, path).drop("payload"))  # parsed once for both sides of the join
     number = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).cast("long")
     response = F.col("response")
-    return assemble_captures(read_records(spark, path)).select(
+    return assemble_captures(records).select(
         number("capture_id").alias("page_id"),
         F.regexp_extract(response["http_header"], r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
         response["payload_digest"].alias("payload_digest"), response["record_type"].alias("record_type"),
