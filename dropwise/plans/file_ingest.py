@@ -289,45 +289,45 @@ def load_files(spark: SparkSession, folder: str, store_root: str,
     """Ingest uploads into a store (same layout as the order store, batch = file): raw
     bytes of accepted files kept unchanged, clean orders, rejected rows (malformed lines
     included), issue counts, and a ledger entry per file - COMPLETED with its counts, or
-    FAILED with its error code. Files already in the store's ledger are not written again.
-    Returns every file's status and accounting."""
+    FAILED with its error code. Files are judged in the order they were received, whichever was
+    delivered first: besides new files, stored ones are written again when a new one takes over
+    some of their orders. Returns every file's status and accounting."""
 
     profile = load_profile()
     drop = drop if drop is not None else tables.drop_files(spark, folder)
     result = ingest_files(spark, folder, drop)
     store = S.OrderStore(spark, store_root)
-    seen = store.ledger().select("batch_id").distinct()
-    todo_df = result.status.join(seen.withColumnRenamed("batch_id", "file_id"), "file_id",
-                                 "left_anti")
-    # One row per new upload: bounded by the number of files, not their contents.
-    todo = {r["file_id"]: r for r in todo_df.collect()}
-    if not todo:
+    clean = ol.clean_orders_of(result.bucketed, profile)
+    seen = store.ledger().select(F.col("batch_id").alias("file_id")).distinct()
+    todo = result.status.join(seen, "file_id", "left_anti").select("file_id")
+    stored = store.orders()
+    if stored is not None:
+        key = ["batch_id", profile.key]
+        before, after = stored.select(*key), clean.select(*key)
+        moved = before.join(after, key, "left_anti").union(after.join(before, key, "left_anti"))
+        todo = todo.union(moved.select("batch_id")).distinct()
+    todo = materialize(result.status.join(todo, "file_id", "left_semi"))
+    if todo.isEmpty():
         return result.status
     run_id = uuid.uuid4().hex
-    ids = list(todo)
-
-    def out(df: DataFrame) -> DataFrame:
-        return df.where(F.col("batch_id").isin(ids)).withColumn("run_id", F.lit(run_id))
-    raw = (drop.where(F.col("file_id").isin(ids))
-           .join(result.status.where(F.col("status") == "completed").select("file_id"), "file_id",
-                 "left_semi"))
-    raw.write.mode("append").parquet(store.path(f"raw/run_id={run_id}"))
-    staged = result.bucketed
-    out(ol.clean_orders_of(staged, profile)).write.mode("append") \
-        .partitionBy("batch_id", "run_id").parquet(store.path("orders"))
-    rejected = ol.rejected_rows_of(staged, profile).unionByName(malformed_rejects(result.malformed))
-    out(rejected).write.mode("append").partitionBy("batch_id", "run_id").parquet(store.path("rejected"))
-    out(result.issues.withColumnRenamed("file_id", "batch_id")).write.mode("append") \
-        .partitionBy("batch_id", "run_id").parquet(store.path("issues"))
-    stats = result.status.where(F.col("status") == "completed").select(
-        F.col("file_id").alias("batch_id"), "total_rows", "valid_rows", "invalid_rows",
-        "duplicate_rows", "success_rate", "quality_score")
-    now = S._now()
-    entries = [(f, run_id if r["status"] == "completed" else None,
-                "COMPLETED" if r["status"] == "completed" else "FAILED",
-                "completed" if r["status"] == "completed" else "validating", now, 1,
-                r["error_code"]) for f, r in todo.items()]
-    store.append_ledger(S._entries(spark, entries, stats))
+    ids = todo.select(F.col("file_id").alias("batch_id"))
+
+    def append(df: DataFrame, name: str) -> None:
+        (df.join(ids, "batch_id", "left_semi").withColumn("run_id", F.lit(run_id)).hint("rebalance", "batch_id")
+         .write.mode("append").partitionBy("batch_id", "run_id").parquet(store.path(name)))
+
+    done = F.col("status") == "completed"
+    drop.join(todo.where(done), "file_id", "left_semi").write.parquet(store.path(f"raw/run_id={run_id}"))
+    append(clean, "orders")
+    append(ol.rejected_rows_of(result.bucketed, profile).unionByName(malformed_rejects(result.malformed)), "rejected")
+    append(result.issues.withColumnRenamed("file_id", "batch_id"), "issues")
+    store.append_ledger(todo.select(
+        F.col("file_id").alias("batch_id"), F.when(done, run_id).alias("run_id"),
+        F.when(done, "COMPLETED").otherwise("FAILED").alias("status"),
+        F.when(done, "completed").otherwise("validating").alias("stage"),
+        F.lit(S._now()).alias("event_at"), F.lit(1).cast("bigint").alias("event_id"),
+        F.col("error_code").alias("message"),
+        *(F.when(done, F.col(c)).alias(c) for c in S.STATS_COLUMNS if c != "batch_id")))
     return result.status
 
 

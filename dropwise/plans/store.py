@@ -18,16 +18,18 @@ reset is one ledger entry. Nothing is deleted or rewritten in place.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropwise.functions.text import trim_ws
 from dropwise.operators import accounting
 from dropwise.plans import order_load as ol
-from dropwise.plans.ledger import MESSAGE_MAX, batch_status_of, distinct_events
+from dropwise.plans.ledger import batch_status_of, distinct_events
 from dropwise.profile import DatasetProfile, load_profile
-from dropwise.session import store_root_for
+from dropwise.session import materialize, store_root_for
 from dropwise.sources import tables
 
 LEDGER_SCHEMA = ("batch_id BIGINT, run_id STRING, status STRING, stage STRING, "
@@ -37,6 +39,8 @@ LEDGER_SCHEMA = ("batch_id BIGINT, run_id STRING, status STRING, stage STRING, "
 STATS_COLUMNS = ["batch_id", "total_rows", "valid_rows", "invalid_rows", "duplicate_rows",
                  "success_rate", "quality_score"]
 
+SHARE_COLUMNS = ("success_rate", "quality_score")
+
 
 class OrderStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -96,17 +100,17 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def _entries(spark: SparkSession, rows: list[tuple], stats: DataFrame | None = None) -> DataFrame:
-    base = spark.createDataFrame(rows, "batch_id BIGINT, run_id STRING, status STRING, "
-                                       "stage STRING, event_at TIMESTAMP, event_id BIGINT, "
-                                       "message STRING")
-    if stats is None:
-        for c, t in [("total_rows", "bigint"), ("valid_rows", "bigint"), ("invalid_rows", "bigint"),
-                     ("duplicate_rows", "bigint"), ("success_rate", "double"),
-                     ("quality_score", "double")]:
-            base = base.withColumn(c, F.lit(None).cast(t))
-        return base
-    return base.join(stats, "batch_id", "left")
+def _entries(batches: DataFrame, run_id: str | None, status: str, stage: str, event_id: int = 1,
+             message: str | None = None, stats: DataFrame | None = None) -> DataFrame:
+    """One ledger entry for each of ``batches``, with its accounting where ``stats`` has it."""
+    entries = batches.select(
+        "batch_id", F.lit(run_id).cast("string").alias("run_id"), F.lit(status).alias("status"),
+        F.lit(stage).alias("stage"), F.lit(_now()).alias("event_at"),
+        F.lit(event_id).cast("bigint").alias("event_id"), F.lit(message).cast("string").alias("message"))
+    if stats is not None:
+        return entries.join(stats, "batch_id", "left")
+    return entries.select("*", *(F.lit(None).cast("double" if c in SHARE_COLUMNS else "bigint").alias(c)
+                                 for c in STATS_COLUMNS if c != "batch_id"))
 
 
 def batch_states(spark: SparkSession, folder: str, store: OrderStore) -> DataFrame:
@@ -119,22 +123,21 @@ def batch_states(spark: SparkSession, folder: str, store: OrderStore) -> DataFra
         F.max_by("status", F.struct("src", "event_at", "event_id")).alias("status"))
 
 
-def write_run(spark: SparkSession, store: OrderStore, bucketed: DataFrame, batch_ids: list[int],
+def write_run(spark: SparkSession, store: OrderStore, bucketed: DataFrame, batches: DataFrame,
               profile: DatasetProfile, run_id: str) -> DataFrame:
-    """Stage the run's bucketed lines, derive and write every output, then publish.
-    Returns the run's per-batch accounting. A failure records FAILED entries (with the
-    stage and the first 2,000 characters of the error) and is raised again."""
+    """Stage the bucketed lines of ``batches`` (batch_id), derive and write every output, then
+    publish all of them with one ledger write. Returns the run's per-batch accounting. A failure
+    records FAILED entries (with the stage and the error) and is raised again."""
     stage = "validating"
 
     def mark(status: str, stage_name: str, stats: DataFrame | None = None, message=None):
-        store.append_ledger(_entries(spark, [(b, run_id, status, stage_name, _now(), 1, message)
-                                             for b in batch_ids], stats))
+        store.append_ledger(_entries(batches, run_id, status, stage_name, message=message, stats=stats))
 
     mark("PROCESSING", stage)
     try:
         staging = store.path(f"staging/run_id={run_id}")
-        (bucketed.where(F.col("batch_id").isin(batch_ids)).select(*staged_columns(profile))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(staging))
+        (bucketed.join(batches, "batch_id", "left_semi").select(*staged_columns(profile))
+         .hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(staging))
         staged = spark.read.parquet(staging)
 
         def out(df: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def write_run(spark: SparkSession, store: OrderStore, bucketed: DataFrame, batch
         mark("COMPLETED", "completed", stats)
         summary.unpersist()
     except Exception as exc:
-        mark("FAILED", stage, message=str(exc)[:MESSAGE_MAX])
+        mark("FAILED", stage, message=str(exc))
         raise
     return store.current().where(F.col("run_id") == run_id).select(*STATS_COLUMNS)
 
@@ -174,6 +177,12 @@ def staged_columns(profile: DatasetProfile) -> list[str]:
 CSV_CLEAN_COLUMNS = ol.CLEAN_ORDER_COLUMNS + ["revenue", "order_month", "sla_breached"]
 
 
+CSV_QUOTING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+"""Quotes within values are doubled, as other readers of CSV expect."""
+NULL_TEXT = "\u0001"
+"""Read as null. No value is this text, so empty text, written in quotes, stays apart from null."""
+
+
 def write_clean_csv(clean: DataFrame, path: str) -> None:
     """One CSV folder with header per batch, rows in line order.
 
@@ -181,9 +190,8 @@ def write_clean_csv(clean: DataFrame, path: str) -> None:
     each batch folder's part files, taken in name order, are its rows in order."""
     (clean.repartitionByRange("batch_id", "row_no").sortWithinPartitions("batch_id", "row_no")
      .select("batch_id", *CSV_CLEAN_COLUMNS)
-     .write.mode("overwrite").partitionBy("batch_id").option("header", True)
-     .option("dateFormat", "yyyy-MM-dd").option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+     .write.mode("overwrite").partitionBy("batch_id").options(**CSV_QUOTING)
+     .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
 def rejected_csv_rows(rejected: DataFrame, profile: DatasetProfile) -> DataFrame:
@@ -197,32 +205,69 @@ def write_rejected_csv(rejected: DataFrame, profile: DatasetProfile, path: str)
     like :func:`write_clean_csv`)."""
     (rejected_csv_rows(rejected, profile).repartitionByRange("batch_id", "row_number")
      .sortWithinPartitions("batch_id", "row_number")
-     .write.mode("overwrite").partitionBy("batch_id").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+     .write.mode("overwrite").partitionBy("batch_id").options(**CSV_QUOTING).option("nullValue", NULL_TEXT).csv(path))
+
+
+def _changed(spark: SparkSession, folder: str, store: OrderStore, lines: DataFrame) -> DataFrame:
+    """Batches among ``lines`` that are not loaded yet or have gained lines since they were."""
+    counts = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    loaded = store.current().select("batch_id", "total_rows")
+    known = counts.join(batch_states(spark, folder, store), "batch_id", "left").join(loaded, "batch_id", "left")
+    unfinished = F.coalesce(F.col("status"), F.lit("QUEUED")) != "COMPLETED"
+    return known.where(unfinished | (F.col("lines") > F.col("total_rows"))).select("batch_id")
+
+
+def _affected(inputs: ol.LoadInputs, changed: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """Loaded batches that arrived after a changed batch and share a key with it: what the
+    changed batch stores may no longer be theirs."""
+    own = F.struct(F.lit(None).cast("timestamp").alias("at"), F.col("batch_id").alias("id"))
+    keys = (inputs.lines.select("batch_id", F.upper(trim_ws(F.col(key))).alias("key")).distinct()
+            .join(inputs.arrival, "batch_id", "left").withColumn("arrival", F.coalesce("arrival", own)))
+    since = keys.join(changed, "batch_id", "left_semi").groupBy("key").agg(F.min("arrival").alias("since"))
+    return (keys.join(loaded, "batch_id", "left_semi").join(since, "key")
+            .where(F.col("arrival") > F.col("since")).select("batch_id").distinct())
+
+
+def reload(spark: SparkSession, store: OrderStore, inputs: ol.LoadInputs, changed: DataFrame,
+           today: date = ol.TODAY) -> None:
+    """Load the ``changed`` batches, and again every batch that they affect, as one run.
+
+    Only these batches are cleaned. The orders that the store holds from all others count as
+    stored, like the history, so an order id is never stored twice, in whatever order batches
+    or their lines are delivered."""
+    profile = load_profile()
+    changed = materialize(changed)
+    if changed.isEmpty():
+        return
+    stored = store.orders()
+    if stored is not None:
+        loaded = store.published().join(changed, "batch_id", "left_anti")
+        changed = materialize(changed.union(_affected(inputs, changed, loaded, profile.key)).distinct())
+        others = stored.join(changed, "batch_id", "left_anti").select(profile.key, "batch_id")
+        inputs = replace(inputs, history=inputs.history.select(profile.key, "batch_id").union(others))
+    inputs = replace(inputs, lines=inputs.lines.join(changed, "batch_id", "left_semi"))
+    write_run(spark, store, ol.bucketed_lines(inputs, profile, today), changed, profile, uuid.uuid4().hex)
+
+
+def read_rejected_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return (spark.read.schema(schema).options(**CSV_QUOTING).option("multiLine", True)
+            .option("nullValue", NULL_TEXT).csv(path))
 
 
 def load_batches(spark: SparkSession, folder: str, store_root: str,
                  batch_ids: list[int] | None = None, today: date = ol.TODAY,
                  inputs: ol.LoadInputs | None = None) -> DataFrame:
-    """Load every new batch of order rows not yet COMPLETED (or only ``batch_ids``), judged
-    in arrival order against the stored history and earlier batches. Idempotent: a second
-    run finds every batch COMPLETED and writes nothing. Returns the ledger's accounting of
-    every batch present in the order rows."""
-    profile = load_profile()
+    """Load every batch of order rows (or only ``batch_ids``) that is not COMPLETED or has
+    gained lines since, judged in arrival order against the stored history and earlier batches.
+    Idempotent: a second run over the same lines writes nothing. Returns the ledger's accounting
+    of every batch present in the order rows."""
     store = OrderStore(spark, store_root)
     inputs = inputs or ol.order_inputs(spark, folder)
-    present = inputs.lines.select("batch_id").distinct()
-    states = batch_states(spark, folder, store)
-    todo_df = present.join(states, "batch_id", "left").where(
-        F.coalesce(F.col("status"), F.lit("QUEUED")) != "COMPLETED")
+    changed = _changed(spark, folder, store, inputs.lines)
     if batch_ids is not None:
-        todo_df = todo_df.where(F.col("batch_id").isin(batch_ids))
-    # One id per batch: bounded by the number of uploads, not by rows.
-    todo = sorted(r["batch_id"] for r in todo_df.select("batch_id").collect())
-    if todo:
-        bucketed = ol.bucketed_lines(inputs, profile, today)
-        write_run(spark, store, bucketed, todo, profile, uuid.uuid4().hex)
-    return accounting_of(spark, store, present)
+        changed = changed.where(F.col("batch_id").isin(batch_ids))
+    reload(spark, store, inputs, changed, today)
+    return accounting_of(spark, store, inputs.lines.select("batch_id").distinct())
 
 
 def accounting_of(spark: SparkSession, store: OrderStore, batches: DataFrame) -> DataFrame:
@@ -236,33 +281,26 @@ def retry_batches(spark: SparkSession, folder: str, store_root: str,
     (others are refused with an error). Their earlier outputs are hidden by a QUEUED
     ledger entry, then they are loaded again as a new run."""
     store = OrderStore(spark, store_root)
-    states = batch_states(spark, folder, store)
-    failed = {r["batch_id"] for r in states.where(F.col("status") == "FAILED").collect()}
-    if batch_ids is None:
-        batch_ids = sorted(failed)
-    refused = [b for b in batch_ids if b not in failed]
-    if refused:
-        raise ValueError(f"only failed batches can be retried; refused: {refused}")
-    present = {r["batch_id"] for r in tables.order_rows(spark, folder)
-               .where(F.col("batch_id").isin(batch_ids)).select("batch_id").distinct().collect()}
-    todo = sorted(b for b in batch_ids if b in present)
-    if not todo:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {'DOUBLE' if c in ('success_rate', 'quality_score') else 'BIGINT'}"
-            for c in STATS_COLUMNS))
-    store.append_ledger(_entries(spark, [(b, None, "QUEUED", "queued", _now(), 0, "retry")
-                                         for b in todo]))
-    profile = load_profile()
+    failed = batch_states(spark, folder, store).where(F.col("status") == "FAILED").select("batch_id")
+    if batch_ids is not None:
+        asked = spark.createDataFrame([(b,) for b in batch_ids], "batch_id BIGINT")
+        refused = [r["batch_id"] for r in asked.join(failed, "batch_id", "left_anti").collect()]
+        if refused:
+            raise ValueError(f"only failed batches can be retried; refused: {refused}")
+        failed = asked
     inputs = ol.order_inputs(spark, folder)
-    return write_run(spark, store, ol.bucketed_lines(inputs, profile), todo, profile,
-                     uuid.uuid4().hex)
+    todo = materialize(failed.join(inputs.lines, "batch_id", "left_semi"))
+    store.append_ledger(_entries(todo, None, "QUEUED", "queued", event_id=0, message="retry"))
+    reload(spark, store, inputs, todo)
+    return accounting_of(spark, store, todo)
 
 
 def reset_batch(spark: SparkSession, store_root: str, batch_id: int) -> None:
     """Hide one batch's stored output (orders, rejects, issues) and clear its counts: a
     QUEUED ledger entry without a run. Resetting twice equals resetting once."""
     store = OrderStore(spark, store_root)
-    store.append_ledger(_entries(spark, [(batch_id, None, "QUEUED", "reset", _now(), 0, None)]))
+    batch = spark.createDataFrame([(batch_id,)], "batch_id BIGINT")
+    store.append_ledger(_entries(batch, None, "QUEUED", "reset", event_id=0))
 
 
 def merge_orders(history: DataFrame, new_orders: DataFrame) -> DataFrame:
@@ -322,7 +360,7 @@ def clean_csv_export(spark: SparkSession, folder: str, store_root: str | None =
     store = OrderStore(spark, root)
     if not store._exists("processed"):
         return spark.createDataFrame([], CLEAN_CSV_SCHEMA).drop("run_id")
-    rows = (spark.read.schema(CLEAN_CSV_SCHEMA).option("header", True).option("multiLine", True)
+    rows = (spark.read.schema(CLEAN_CSV_SCHEMA).options(**CSV_QUOTING).option("multiLine", True)
             .option("dateFormat", "yyyy-MM-dd").csv(store.path("processed")))
     return (rows.join(store.published(), ["batch_id", "run_id"], "left_semi")
             .select("batch_id", *CSV_CLEAN_COLUMNS))
@@ -340,8 +378,7 @@ def rejected_csv_export(spark: SparkSession, folder: str,
               + ", run_id STRING, batch_id BIGINT")
     if not store._exists("rejected_csv"):
         return spark.createDataFrame([], schema).drop("run_id")
-    rows = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .csv(store.path("rejected_csv")))
+    rows = read_rejected_csv(spark, store.path("rejected_csv"), schema)
     return (rows.join(store.published(), ["batch_id", "run_id"], "left_semi")
             .select("batch_id", "row_number", "kind", "reasons", *profile.column_names))
 
@@ -357,10 +394,7 @@ def batch_retry(spark: SparkSession, folder: str, store_root: str | None = None)
               .join(tables.order_rows(spark, folder).select("batch_id"), "batch_id", "left_semi"))
     still = (failed.join(batch_states(spark, folder, store), "batch_id")
              .where(F.col("status") == "FAILED").select("batch_id"))
-    # One id per batch to retry: bounded by the number of uploads.
-    todo = sorted(r["batch_id"] for r in still.collect())
-    if todo:
-        retry_batches(spark, folder, root, todo)
+    reload(spark, store, ol.order_inputs(spark, folder), still)
     return accounting_of(spark, store, failed)
 
 

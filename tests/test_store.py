@@ -1,8 +1,12 @@
 """The load job writes the store once, publishes by ledger, and retries only failed batches."""
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from dropwise.plans import order_load as ol
 from dropwise.plans import store as S
+from dropwise.profile import load_profile
 
 
 def test_load_is_idempotent_and_published(spark, small, scratch):
@@ -34,8 +38,6 @@ def test_merge_never_duplicates(spark, small):
 
 
 def test_failed_run_is_recorded_and_invisible(spark, small, scratch):
-    from dropwise.plans import order_load as ol
-    from dropwise.profile import load_profile
     profile = load_profile()
     bucketed = ol.bucketed_lines(ol.order_inputs(spark, small), profile)
     # A run whose staging fails: one column raises when computed (made-up failure).
@@ -44,8 +46,61 @@ def test_failed_run_is_recorded_and_invisible(spark, small, scratch):
     st = S.OrderStore(spark, scratch)
     b = bucketed.select("batch_id").first()[0]
     with pytest.raises(Exception):
-        S.write_run(spark, st, broken, [b], profile, "run-broken")
+        S.write_run(spark, st, broken, spark.createDataFrame([(b,)], "batch_id BIGINT"), profile, "run-broken")
     cur = st.current().where(F.col("batch_id") == b).first()
     assert cur["status"] == "FAILED" and cur["stage"] == "validating"
-    assert 0 < len(cur["message"]) <= 2000
+    assert "storage write failed" in cur["message"] and "x" * 3000 in cur["message"]
     assert st.orders() is None or st.orders().where(F.col("batch_id") == b).count() == 0
+
+
+def _accounts(frame):
+    return {r["batch_id"]: r.asDict() for r in frame.collect()}
+
+
+def _contents(store):
+    return {tuple(r) for r in store.orders().select("order_id", "batch_id", "row_no").collect()}
+
+
+def _compare_with_one_load(spark, small, scratch, deliveries):
+    """Loads after each delivery end with what one load of all lines gives."""
+    full = ol.order_inputs(spark, small)
+    for lines in deliveries(full.lines, full.arrival):
+        got = S.load_batches(spark, small, f"{scratch}/parts", inputs=replace(full, lines=lines))
+    want = S.load_batches(spark, small, f"{scratch}/whole")
+    parts, whole = (S.OrderStore(spark, f"{scratch}/{name}") for name in ("parts", "whole"))
+    assert _accounts(got) == _accounts(want)
+    assert _contents(parts) == _contents(whole)
+    assert parts.orders().groupBy("order_id").count().where("count > 1").isEmpty()
+
+
+def test_lines_that_arrive_after_a_load_are_loaded(spark, small, scratch):
+    _compare_with_one_load(spark, small, scratch, lambda lines, _: [lines.where("row_no % 2 = 0"), lines])
+
+
+def test_batch_received_first_but_delivered_last_keeps_its_orders(spark, small, scratch):
+    def deliveries(lines, arrival):
+        present = arrival.join(lines, "batch_id", "left_semi").orderBy("arrival").select("batch_id").collect()
+        early = [r["batch_id"] for r in present[:len(present) // 2]]
+        return [lines.where(~F.col("batch_id").isin(early)), lines]
+    _compare_with_one_load(spark, small, scratch, deliveries)
+
+
+def test_exported_csv_holds_the_raw_values(spark, small, scratch):
+    lines = {(r["batch_id"], r["row_no"]): r for r in ol.order_inputs(spark, small).lines.collect()}
+    rejected = S.rejected_csv_export(spark, small, scratch).collect()
+    assert rejected
+    columns = load_profile().column_names
+    for row in rejected:
+        raw = lines[row["batch_id"], row["row_number"]]
+        assert [row[c] for c in columns] == [raw[c] for c in columns]
+
+
+def test_csv_keeps_quotes_commas_empty_and_null_apart(spark, scratch):
+    values = ['say "hi", twice', "", None, "a\nb", " padded "]
+    profile = load_profile()
+    raw = [(1, n, "invalid", ["r"], {c: v for c in profile.column_names}) for n, v in enumerate(values)]
+    frame = spark.createDataFrame(raw, "batch_id BIGINT, row_number BIGINT, kind STRING, reasons ARRAY<STRING>, raw_data MAP<STRING, STRING>")
+    S.write_rejected_csv(frame, profile, f"{scratch}/csv")
+    schema = "row_number BIGINT, kind STRING, reasons STRING, " + ", ".join(f"{c} STRING" for c in profile.column_names)
+    back = S.read_rejected_csv(spark, f"{scratch}/csv", schema).orderBy("row_number").collect()
+    assert [r[profile.column_names[0]] for r in back] == values
