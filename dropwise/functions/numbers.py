@@ -4,14 +4,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dropwise.functions.text import trim_ws
+
 # Numbers as typed by people: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; or inf / infinity in any case.
 NUMBER_RE = r"^[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 INFINITY_RE = r"(?i)^[+-]?(?:inf|infinity)$"
 
-# One leading currency marker (rs, rs., inr, rupee sign, dollar; any case) with the white
-# space after it, and every thousands comma.
-CURRENCY_RE = r"(?iU)^(?:rs\.?|inr|₹|\$)[\s\x{1c}-\x{1f}]*|,"
+CURRENCIES = ("rs.", "rs", "inr", "₹", "$")
+"""What may stand before an amount, in any case; a marker precedes those that it begins with."""
 
 _INF = float("inf")
 
@@ -20,9 +21,12 @@ def is_number(text: Column) -> Column:
     return text.rlike(NUMBER_RE) | text.rlike(INFINITY_RE)
 
 
-def to_double(text: Column) -> Column:
-    """The double value of text accepted by :func:`is_number`, else null."""
-    return F.when(is_number(text), text.try_cast("double"))
+def amount_text(text: Column) -> Column:
+    """A trimmed amount without its currency marker and thousands commas."""
+    lower, size = F.lower(text), F.lit(0)
+    for marker in reversed(CURRENCIES):
+        size = F.when(lower.startswith(marker), len(marker)).otherwise(size)
+    return trim_ws(F.translate(F.substring(text, size + 1, F.length(text)), ",", ""))
 
 
 def is_finite(x: Column) -> Column:
@@ -67,8 +71,3 @@ def pct_half_up(part: Column, whole: Column, places: int = 2, zero=0.0) -> Colum
              / whole.cast("decimal(20,0)"))
     val = F.round(ratio, places).cast("double")
     return F.when(F.coalesce(whole, F.lit(0)) != 0, val).otherwise(F.lit(zero).cast("double"))
-
-
-def round_half_up(x: Column, places: int = 2) -> Column:
-    """Half-up rounding of an exact decimal value, returned as double."""
-    return F.round(x.cast("decimal(38,10)"), places).cast("double")

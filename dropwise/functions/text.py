@@ -47,11 +47,6 @@ def is_missing(raw: Column) -> Column:
     return raw.isNull() | (t == "") | F.lower(t).isin(*NULL_TOKENS)
 
 
-def present_value(raw: Column) -> Column:
-    """Trimmed value, or null when missing."""
-    return F.when(~is_missing(raw), trim_ws(raw))
-
-
 def ws_fixed(raw: Column) -> Column:
     """Present and trimming changed the text."""
     return ~is_missing(raw) & (trim_ws(raw) != raw)

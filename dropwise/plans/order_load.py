@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.functions.numbers import CURRENCY_RE
+from dropwise.functions.numbers import amount_text
 from dropwise.functions.text import trim_ws
 from dropwise.operators import accounting
 from dropwise.operators.canonical import BROADCAST_MAX_ROWS, attach_canonical, canonical_map
@@ -43,10 +43,6 @@ def order_inputs(spark: SparkSession, folder: str) -> LoadInputs:
         history=tables.loaded_orders(spark, folder).select("order_id", "batch_id"))
 
 
-def prepared_lines(lines: DataFrame, profile: DatasetProfile) -> DataFrame:
-    return prepare(lines, profile)
-
-
 def canonical_spellings(lines: DataFrame, profile: DatasetProfile) -> DataFrame:
     return canonical_map(prepare(lines, profile), profile)
 
@@ -183,7 +179,7 @@ def clean_decimal(spark: SparkSession, folder: str) -> DataFrame:
     df, profile = _cleaned(spark, folder)
     c = profile.role("price")
     t = F.col(f"t_{c}")
-    text = trim_ws(F.regexp_replace(t, CURRENCY_RE, ""))
+    text = amount_text(t)
     return (df.where(~F.col(f"m_{c}"))
             .select("batch_id", "row_no", F.col(f"v_{c}").cast("decimal(12,2)").alias("value"),
                     F.col(f"te_{c}").alias("type_error"), F.col(f"ve_{c}").alias("range_error"),

@@ -23,7 +23,6 @@ from dropwise.profile import DatasetProfile
 MAX_BYTES = 10 * 1024 * 1024
 SNIFF_BYTES = 8192
 SNIFF_CHARS = 4096
-HEADER_PREFIX_BYTES = 1024 * 1024
 DELIMITERS = (",", ";", "\t", "|")
 UTF8_BOM = bytes([0xEF, 0xBB, 0xBF])
 # Byte values Windows-1252 leaves undefined.
@@ -76,13 +75,13 @@ def with_delimiter(facts: DataFrame) -> DataFrame:
 
 
 def _tokenize(pdf: pd.DataFrame) -> pd.DataFrame:
-    """CSV records of one file: (rec_no, line where the record ends, fields). A syntax
+    """CSV records of each file: (rec_no, line where the record ends, fields). A syntax
     error ends the file with one row carrying the message."""
     rows = []
     for r in pdf.itertuples(index=False):
         data = bytes(r.content)
-        text = data.decode("utf-8-sig" if r.encoding == "utf-8" else "cp1252",
-                           errors="strict" if r.full else "ignore")
+        text = data.decode("utf-8-sig" if r.encoding == "utf-8" else "cp1252")
+        csv.field_size_limit(len(text) + 1)  # a field may be as long as its file
         reader = csv.reader(io.StringIO(text, newline=""), delimiter=r.delimiter)
         try:
             for i, rec in enumerate(reader):
@@ -95,13 +94,11 @@ def _tokenize(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def tokenize(facts: DataFrame, full: Column) -> DataFrame:
-    """Records of every decodable file; ``full`` false parses only the header record
-    (from a bounded prefix of the bytes)."""
+    """Records of every decodable file; ``full`` false parses only the header record. Each file
+    is read where it lies: its content is not shuffled."""
     src = (facts.where(F.col("encoding").isNotNull())
-           .select("file_id", "encoding", "delimiter", full.alias("full"),
-                   F.when(full, F.col("content"))
-                   .otherwise(F.substring("content", 1, HEADER_PREFIX_BYTES)).alias("content")))
-    return src.groupBy("file_id").applyInPandas(_tokenize, TOKEN_SCHEMA)
+           .select("file_id", "encoding", "delimiter", full.alias("full"), "content"))
+    return src.mapInPandas(lambda files: map(_tokenize, files), TOKEN_SCHEMA)
 
 
 def header_cells(tokens: DataFrame, profile: DatasetProfile) -> DataFrame:

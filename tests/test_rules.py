@@ -9,9 +9,8 @@ from dropwise.profile import load_profile
 from dropwise.sources import tables
 
 COLS = list(tables.PROFILE_TEXT_COLUMNS)
-GOOD = dict(order_id="ORD-0000000001", order_date="2026-05-01", region="North", state="Delhi",
-            city="Delhi", category="Grocery", product="Atta 10kg", quantity="2",
-            unit_price="499.00", status="Delivered", delivery_days="3")
+GOOD = dict(zip(COLS, ("ORD-0000007301", "2026-02-17", "West", "Gujarat", "Surat", "Grocery", "Rice flour", "6", "81.50",
+                       "Delivered", "4")))
 
 
 def _inputs(spark, rows, history=()):
@@ -41,6 +40,7 @@ def _bucketed(spark, rows, history=()):
     ("region", "Nowhere", "region: 'Nowhere' is not one of [North, South, East, West, Central]"),
     ("category", "Toys", "category: 'Toys' is not one of [Electronics, Grocery, Apparel, Home & Kitchen, Health & Beauty]"),
     ("quantity", "abc", "quantity: 'abc' is not a whole number"),
+    ("quantity", "1e30", "quantity: 1e30 is outside the allowed range 1 to 1000"),
     ("quantity", "2.5", "quantity: '2.5' is not a whole number"),
     ("quantity", "-3", "quantity: -3 is outside the allowed range 1 to 1000"),
     ("unit_price", "free", "unit_price: 'free' is not a number"),
@@ -112,7 +112,7 @@ def test_duplicate_kinds(spark):
                      (2, 2): ("duplicate", "already_loaded")}
     assert b[(1, 3)]["dup_reason"] == "exact duplicate of row 2"
     assert b[(1, 4)]["dup_reason"] == \
-        "order_id ORD-0000000001 already appears on row 2 with different values"
+        "order_id ORD-0000007301 already appears on row 2 with different values"
     assert b[(1, 7)]["dup_reason"] == \
         "order_id ORD-0000000007 was already loaded by a previous upload"
     assert (b[(1, 7)]["dup_source"], b[(1, 7)]["loaded_by"]) == ("history", 7)
