@@ -79,7 +79,7 @@ def _found(text: Column, breaks: str) -> Column:
     known = {_plain(s): name for name, s in SENTENCES.items()}
     names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     plain = F.regexp_replace(F.lower(F.regexp_replace(text, breaks, "\u0001")), "[^a-z0-9\u0001]+", " ")
-    sentences = F.transform(F.split(plain, "\u0001"), F.trim)
+    sentences = F.transform(F.split(plain, "\u0001"), lambda s: F.trim(s))
     found = F.transform(F.filter(sentences, lambda s: s.isin(*known)), lambda s: names[s])
     return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(found)
 

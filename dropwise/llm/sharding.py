@@ -16,6 +16,8 @@ from dropwise.llm.frames import buckets_for, numbered, read_table, stored, utf8_
 
 ROW_OVERHEAD = 8
 """Bytes that a stored row takes besides its text."""
+WEIGHTS = (1.0, 0.3, 0.3)
+"""How much bytes, tokens and rows count in the dot product; bytes are to be nearly equal."""
 BUNDLES = 512
 """Bundles of small groups for each shard."""
 OWN_SHARE = 1 / 64
@@ -27,13 +29,12 @@ LARGEST_SHARE = 1 / 2
 def place(loads: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each load vector, given as parts of one shard's capacity.
 
-    A shard in which the vector still fits in every dimension comes before any other."""
-    room = np.ones((shards, loads.shape[1]))
+    A shard whose bytes would overflow is only taken when all would."""
+    room, weights = np.ones((shards, loads.shape[1])), np.array(WEIGHTS)
     chosen = np.zeros(len(loads), np.int64)
-    for item in np.argsort(-loads.max(axis=1), kind="stable"):
-        score = room @ loads[item]
-        fits = (room >= loads[item]).all(axis=1)
-        chosen[item] = best = np.argmax(np.where(fits, score + shards, score))
+    for item in np.argsort(-(loads * weights).max(axis=1), kind="stable"):
+        score = room @ (weights * loads[item])
+        chosen[item] = best = np.argmax(np.where(room[:, 0] >= loads[item, 0], score + shards, score))
         room[best] -= loads[item]
     return chosen
 
