@@ -31,7 +31,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, by runs of five words."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    # the kept ids have no size bound, so they are never broadcast
+    kept = near_duplicates(docs).where("kept").select("doc_id").hint("shuffle_hash")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
