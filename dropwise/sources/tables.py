@@ -69,7 +69,7 @@ def input_lines(rows: DataFrame) -> DataFrame:
     A pair always carries the same values, so any one copy stands for the line. The
     aggregate is partial per task, so heavily repeated pairs are collapsed before the
     shuffle."""
-    return rows.dropDuplicates(["batch_id", "row_no"])
+    return rows.distinct()
 
 
 def arrival_order(batch_table: DataFrame, id_col: str = "batch_id") -> DataFrame:
