@@ -48,7 +48,7 @@ def batch_status(spark: SparkSession, folder: str) -> DataFrame:
     return batch_status_of(tables.batches(spark, folder), tables.batch_events(spark, folder))
 
 
-def batch_resume(spark: SparkSession, folder: str) -> DataFrame:
+def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batches whose work was queued or interrupted, in the order they must be re-run."""
     st = batch_status(spark, folder).where(F.col("status").isin(*PENDING))
     w = Window.orderBy("received_at", "batch_id")
@@ -93,7 +93,7 @@ LEFT JOIN f ON f.batch_id = b.batch_id AND f.rn = 1
 LEFT JOIN a ON a.batch_id = b.batch_id
 """
 
-BATCH_RESUME_SQL = f"""
+PENDING_BATCHES_SQL = f"""
 WITH s AS ({BATCH_STATUS_SQL})
 SELECT batch_id, status AS latest_status, stage AS latest_stage, received_at,
        CAST(ROW_NUMBER() OVER (ORDER BY received_at, batch_id) AS INTEGER) AS resume_rank

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from dropwise.functions.text import trim_ws
 from dropwise.operators import accounting
 from dropwise.plans import order_load as ol
-from dropwise.plans.ledger import batch_status_of, distinct_events
+from dropwise.plans.ledger import batch_status_of, distinct_events, pending_batches
 from dropwise.profile import DatasetProfile, load_profile
 from dropwise.session import materialize, store_root_for
 from dropwise.sources import tables
@@ -303,19 +303,23 @@ def reset_batch(spark: SparkSession, store_root: str, batch_id: int) -> None:
     store.append_ledger(_entries(batch, None, "QUEUED", "reset", event_id=0))
 
 
-def merge_orders(history: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """Insert-only merge on order_id: new rows whose id is stored already are never
-    merged (the bucket rules already make them duplicates; the anti-join enforces it)."""
-    cols = tables.ORDER_COLUMNS
-    fresh = new_orders.select(*cols).join(history.select("order_id"), "order_id", "left_anti")
-    return history.select(*cols).unionByName(fresh)
+def all_orders(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+    """The history together with the published orders of a store.
+
+    The load never stores an order id that either of them holds, so ids stay unique. Dashboard
+    results of this frame (``kpis_of`` and the like) cover what was just loaded."""
+    history = tables.loaded_orders(spark, folder).select(*tables.ORDER_COLUMNS)
+    loaded = OrderStore(spark, store_root).orders()
+    return history if loaded is None else history.unionByName(loaded.select(*tables.ORDER_COLUMNS))
 
 
 # ---- jobs --------------------------------------------------------------------
 
-def loaded_orders_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored orders after the load: history plus every new clean order."""
-    return merge_orders(tables.loaded_orders(spark, folder), ol.clean_orders(spark, folder))
+def loaded_orders_merge(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Load what is new (if anything), then return all orders: the history and the loaded ones."""
+    root = store_root or store_root_for(spark, folder)
+    load_batches(spark, folder, root)
+    return all_orders(spark, folder, root)
 
 
 def multi_batch_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,17 +335,27 @@ def multi_batch_history(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("revenue").cast("decimal(24,2)").alias("revenue"))
 
 
-def batch_reset(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    """Stored orders without one batch (default: the smallest batch id)."""
+def batch_reset(spark: SparkSession, folder: str, batch_id: int | None = None,
+                store_root: str | None = None) -> DataFrame:
+    """Reset one batch (default: the smallest id of the history) and return the history without
+    it. What the store holds of the batch is hidden as well: orders, rejected rows and counts."""
     orders = tables.loaded_orders(spark, folder)
     if batch_id is None:
-        row = orders.agg(F.min("batch_id").alias("b")).first()
-        batch_id = row["b"] if row else None
+        batch_id = orders.agg(F.min("batch_id")).first()[0]
     if batch_id is None:
         return orders
+    reset_batch(spark, store_root or store_root_for(spark, folder), batch_id)
     return orders.where(F.col("batch_id") != F.lit(batch_id))
 
 
+def batch_resume(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Load the batches that were queued or interrupted; returns them in the order they are run.
+
+    They are loaded in one run with all others that wait, each judged against those before it."""
+    load_batches(spark, folder, store_root or store_root_for(spark, folder))
+    return pending_batches(spark, folder)
+
+
 def order_batch_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Load all new order batches into the store; per-batch accounting from the ledger."""
     return load_batches(spark, folder, store_root or store_root_for(spark, folder))
@@ -385,16 +399,18 @@ def rejected_csv_export(spark: SparkSession, folder: str,
 
 def batch_retry(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Retry every batch whose logged status is FAILED and that has order rows; returns
-    their accounting. Batches a previous call already reloaded are not loaded again, so
-    calling it twice returns the same rows."""
-    root = store_root or store_root_for(spark, folder, "retry")
+    their accounting. They are queued, which hides what the store holds of them, and loaded
+    together with all others that wait, so that each is judged against those before it. Batches
+    that were loaded since they failed are not loaded again."""
+    root = store_root or store_root_for(spark, folder)
     store = OrderStore(spark, root)
     logged = batch_status_of(tables.batches(spark, folder), tables.batch_events(spark, folder))
     failed = (logged.where(F.col("status") == "FAILED").select("batch_id")
               .join(tables.order_rows(spark, folder).select("batch_id"), "batch_id", "left_semi"))
     still = (failed.join(batch_states(spark, folder, store), "batch_id")
              .where(F.col("status") == "FAILED").select("batch_id"))
-    reload(spark, store, ol.order_inputs(spark, folder), still)
+    store.append_ledger(_entries(still, None, "QUEUED", "queued", event_id=0, message="retry"))
+    load_batches(spark, folder, root)
     return accounting_of(spark, store, failed)
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from dropwise.plans import order_load as ol
 from dropwise.plans import store as S
+from dropwise.plans.analytics import kpis_of
 from dropwise.profile import load_profile
+from dropwise.sources import tables
 
 
 def test_load_is_idempotent_and_published(spark, small, scratch):
@@ -32,9 +34,31 @@ def test_reset_hides_batch_and_retry_refuses(spark, small, scratch):
         S.retry_batches(spark, small, scratch, [b])
 
 
-def test_merge_never_duplicates(spark, small):
-    merged = S.loaded_orders_merge(spark, small)
+def test_dashboard_covers_history_and_loaded_orders(spark, small, scratch):
+    merged = S.loaded_orders_merge(spark, small, scratch)
+    assert merged.schema == tables.loaded_orders(spark, small).schema
     assert merged.groupBy("order_id").count().where("count > 1").count() == 0
+    valid = S.order_batch_load(spark, small, scratch).agg(F.sum("valid_rows")).first()[0]
+    assert valid > 0
+    assert kpis_of(merged).first()["orders"] == tables.loaded_orders(spark, small).count() + valid
+
+
+def test_retry_resume_and_reset_work_on_the_load_store(spark, small, scratch):
+    retried = _accounts(S.batch_retry(spark, small, scratch))
+    expected = _accounts(ol.batch_accounting(spark, small).select(*S.STATS_COLUMNS))
+    assert retried and retried.items() <= expected.items()
+
+    pending = {r["batch_id"] for r in S.batch_resume(spark, small, scratch).collect()}
+    store = S.OrderStore(spark, scratch)
+    published = {r["batch_id"] for r in store.published().collect()}
+    assert pending & expected.keys() and pending & expected.keys() <= published
+
+    batch = store.orders().agg(F.min("batch_id")).first()[0]
+    S.batch_reset(spark, small, batch, scratch)
+    for frame in (store.orders(), store.rejected(), store.issues()):
+        assert frame.where(F.col("batch_id") == batch).isEmpty()
+    entry = store.current().where(F.col("batch_id") == batch).first()
+    assert entry["status"] == "QUEUED" and entry["total_rows"] is None
 
 
 def test_failed_run_is_recorded_and_invisible(spark, small, scratch):
