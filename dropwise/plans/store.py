@@ -356,6 +356,19 @@ def batch_resume(spark: SparkSession, folder: str, store_root: str | None = None
     return pending_batches(spark, folder)
 
 
+def interrupted_batches_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """After a restart, load only the batches that were queued or cut off, into a store of their
+    own; failed batches are left alone and their order ids stay free. Returns the accounting of
+    each loaded batch with its place in the queue. What an attempt left unpublished is never
+    visible, and a second start finds nothing to do."""
+    waiting = materialize(pending_batches(spark, folder).select("batch_id", "resume_rank"))
+    inputs = ol.order_inputs(spark, folder)
+    inputs = replace(inputs, lines=inputs.lines.join(waiting, "batch_id", "left_semi"))
+    root = store_root or store_root_for(spark, folder, "resumed-store")
+    return (load_batches(spark, folder, root, inputs=inputs).join(waiting, "batch_id")
+            .select("batch_id", "resume_rank", *STATS_COLUMNS[1:]))
+
+
 def order_batch_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Load all new order batches into the store; per-batch accounting from the ledger."""
     return load_batches(spark, folder, store_root or store_root_for(spark, folder))

@@ -18,6 +18,7 @@ BATCHES_SCHEMA = ("batch_id BIGINT, file_name STRING, source STRING, received_at
                   "size_bytes BIGINT")
 BATCH_EVENTS_SCHEMA = ("event_id BIGINT, batch_id BIGINT, event_at TIMESTAMP, status STRING, "
                        "stage STRING, message STRING")
+BATCH_MANIFESTS_SCHEMA = "manifest_id BIGINT, batch_id BIGINT, line_count BIGINT"
 DROP_FILES_SCHEMA = "file_id BIGINT, file_name STRING, received_at TIMESTAMP, content BINARY"
 ORDERS_SCHEMA = ("order_id STRING, batch_id BIGINT, order_date DATE, region STRING, "
                  "state STRING, city STRING, category STRING, product STRING, quantity INT, "
@@ -28,6 +29,7 @@ SCHEMAS = {
     "order_rows": ORDER_ROWS_SCHEMA,
     "batches": BATCHES_SCHEMA,
     "batch_events": BATCH_EVENTS_SCHEMA,
+    "batch_manifests": BATCH_MANIFESTS_SCHEMA,
     "drop_files": DROP_FILES_SCHEMA,
     "loaded_orders": ORDERS_SCHEMA,
 }
@@ -55,6 +57,10 @@ def batch_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "batch_events")
 
 
+def batch_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "batch_manifests")
+
+
 def drop_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "drop_files")
 
