@@ -36,18 +36,26 @@ SENTENCES = {
                   "in the documentation and/or other materials provided with the distribution.",
     "bsd_names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
                  "from this software without specific prior written permission.",
-    "gpl2_under": "This work is licensed under the GNU General Public License, version 2.",
-    "gpl3_under": "This work is licensed under the GNU General Public License, version 3.",
     "gpl_free": "This program is free software:",
-    "gpl3_terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
-                  "Foundation, either version 3 of the License, or (at your option) any later version.",
+    "mpl2_terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",  # its number follows the full stop
+    "mpl2_under": "Licensed under the Mozilla Public License, version 2.0.",
+    "isc_grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                 "provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc_grant_and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+                     "provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc_under": "Licensed under the ISC License.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc_by_4": "Licensed under CC BY 4.0.",
     "cc_by_sa_4": "Licensed under CC BY-SA 4.0.",
     "cc_by_nc_4": "Licensed under CC BY-NC 4.0.",
     "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "reserved": "All rights reserved.",
 }
 
-# licence name (an SPDX identifier) and the sentences that state it, in order
+RESERVED = "LicenseRef-all-rights-reserved"
+"""Reported where a text reserves all rights, for which there is no common identifier."""
+
+# licence name (an SPDX identifier) and the sentences that state it, in order; no known sentence lies between two joined by a comma
 RULES = [
     ("Apache-2.0", ["apache2_under"]),
     ("Apache-2.0", ["apache2_head", "apache2_comply", "apache2_basis"]),
@@ -56,18 +64,47 @@ RULES = [
     ("MIT", ["mit_grant", "mit_notice"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_names"]),
-    ("GPL-2.0-only", ["gpl2_under"]),
-    ("GPL-3.0-only", ["gpl3_under"]),
-    ("GPL-3.0-or-later", ["gpl_free", "gpl3_terms"]),
+    ("MPL-2.0", ["mpl2_terms"]),
+    ("MPL-2.0", ["mpl2_under"]),
+    ("ISC", ["isc_grant"]),
+    ("ISC", ["isc_grant_and"]),
+    ("ISC", ["isc_under"]),
+    ("Unlicense", ["unlicense"]),
     ("CC-BY-4.0", ["cc_by_4"]),
     ("CC-BY-SA-4.0", ["cc_by_sa_4"]),
     ("CC-BY-NC-4.0", ["cc_by_nc_4"]),
     ("CC0-1.0", ["cc0"]),
+    (RESERVED, ["reserved"]),
 ]
-CUES = ("licen", "copyright", "software", "redistribution")
+
+# the GNU licences share their notices, which differ in name, version and punctuation
+for _key, _name, _title, _version in [
+        ("gpl", "GPL-2.0", "General Public License", "2"), ("gpl", "GPL-3.0", "General Public License", "3"),
+        ("lgpl", "LGPL-2.0", "Library General Public License", "2"), ("lgpl", "LGPL-2.1", "Lesser General Public License", "2.1"),
+        ("lgpl", "LGPL-3.0", "Lesser General Public License", "3"), ("agpl", "AGPL-3.0", "Affero General Public License", "3")]:
+    _id, _number = _key + _version.replace(".", ""), "gnu" + _version.replace(".", "")
+    _terms = f"you can redistribute it and/or modify it under the terms of the GNU {_title}"
+    _published, _family = "as published by the Free Software Foundation", _title.split()[0].lower() + "_terms"
+    _later = f"either version {_version} of the License, or (at your option) any later version."
+    SENTENCES |= {
+        f"{_id}_under": f"This work is licensed under the GNU {_title}, version {_version}.",
+        f"{_id}_under_later": f"This work is licensed under the GNU {_title}, version {_version} or later.",
+        f"{_id}_terms": f"{_terms} {_published}, {_later}",
+        f"{_id}_terms_only": f"{_terms} {_published}, version {_version} of the License.",
+        f"{_id}_terms_version": f"{_terms} {_published}, version {_version}.",
+        f"{_id}_version_terms": f"{_terms} version {_version} {_published}.",
+        _family: f"{_terms} {_published};",
+        f"{_number}_later": _later,
+        f"{_number}_only": f"version {_version} of the License.",
+    }
+    RULES += [(f"{_name}-only", [s]) for s in (f"{_id}_under", f"{_id}_terms_only", f"{_id}_terms_version", f"{_id}_version_terms",
+                                               f"{_family},{_number}_only")]
+    RULES += [(f"{_name}-or-later", [s]) for s in (f"{_id}_under_later", f"{_id}_terms", f"{_family},{_number}_later")]
+
+CUES = ("licen", "copyright", "software", "redistribution", "reserved")
 """Every known sentence has one of these, so a text without them is not cut up."""
-IMPLIED = {"BSD-2-Clause": "BSD-3-Clause"}
-"""A licence whose rule is part of another's is not reported beside that one."""
+IMPLIED = [("BSD-2-Clause", "BSD-3-Clause"), (RESERVED, "BSD-2-Clause"), (RESERVED, "BSD-3-Clause")]
+"""A licence whose rule is part of another's text is not reported beside that one."""
 
 
 def _plain(sentence: str) -> str:
@@ -103,7 +140,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     both = (documents.withColumn("_wrapped", wrapped).withColumn("_lines", lines)
             .withColumn("licenses", F.array_distinct(F.concat(_stated(F.col("_wrapped")), _stated(F.col("_lines")))))
             .withColumn("license_sentences", F.array_distinct(F.concat("_wrapped", "_lines"))))
-    implied = [F.when(F.array_contains("licenses", larger), F.lit(smaller)) for smaller, larger in IMPLIED.items()]
+    implied = [F.when(F.array_contains("licenses", larger), F.lit(smaller)) for smaller, larger in IMPLIED]
     return (both.withColumn("licenses", F.array_sort(F.array_except("licenses", F.array_compact(F.array(*implied)))))
             .drop("_wrapped", "_lines"))
 

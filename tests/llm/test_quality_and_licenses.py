@@ -68,3 +68,20 @@ def test_licences_need_their_sentences_in_order(spark):
              (f"{said['cc_by_nc_4']}\n{said['apache2_under']}\n{said['apache2_under']}", ["Apache-2.0", "CC-BY-NC-4.0"])]
     frame = spark.createDataFrame([(i, t, "mine") for i, (t, _) in enumerate(texts)], "doc_id BIGINT, text STRING, licenses STRING")
     assert {r.doc_id: r.licenses for r in find_licenses(frame).collect()} == {i: found for i, (_, found) in enumerate(texts)}
+
+
+def test_common_notices_are_recognised(spark):
+    gnu = "{} is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n * the Free Software Foundation{} {}"
+    later = "either version {} of the License, or\n * (at your option) any later version."
+    texts = [("Some prose.\nAll rights reserved.", ["LicenseRef-all-rights-reserved"]), ("A reserved person.", []),
+             ("Copyright 2020 A. Person. All rights\nreserved.\n\n" + " ".join(SENTENCES[k] for k in ("bsd_grant", "bsd_source", "bsd_binary")), ["BSD-2-Clause"]),
+             (gnu.format("This program", ";", "General Public License", ";", later.format(2)), ["GPL-2.0-or-later"]),
+             (gnu.format("This program", ":", "General Public License", ",", later.format(3)), ["GPL-3.0-or-later"]),
+             (gnu.format("This library", ";", "Lesser General Public License", ";", later.format(2.1)), ["LGPL-2.1-or-later"]),
+             (gnu.format("This tool", ":", "Affero General Public License", ",", later.format(3)), ["AGPL-3.0-or-later"]),
+             (gnu.format("This tool", ";", "General Public License", ";", "version 2 of the License."), ["GPL-2.0-only"]),
+             ("This work is licensed under the GNU General Public License, version 2 or later.", ["GPL-2.0-or-later"]),
+             ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed", ["MPL-2.0"]),
+             (SENTENCES["isc_grant"], ["ISC"]), ("This is free and unencumbered software released into the public domain.", ["Unlicense"])]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id BIGINT, text STRING")
+    assert {r.doc_id: r.licenses for r in find_licenses(frame).collect()} == {i: found for i, (_, found) in enumerate(texts)}
