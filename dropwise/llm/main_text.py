@@ -28,9 +28,14 @@ BLOCKS = frozenset("article aside blockquote body dd div dl dt figcaption figure
                    "hr html li main nav ol p pre section table tbody td th thead tr ul".split())
 PASSED_OVER = frozenset("aside button dialog footer form head iframe nav noscript select svg template".split())
 """Elements without main text; so are headers outside articles and elements with a telling name."""
-TELLING = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|"""
-                     r"""cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|"""
-                     r"""sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.I)
+_NAME = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|"
+         r"notice|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe|widget)")
+_PART = (r"(?:area|articles|bar|block|bottom|box|buttons?|container|entry|form|icons|inner|items?|links?|list|main|page|posts?|primary|"
+         r"secondary|section|signup|site|slot|top|wrapper)")
+TELLING = re.compile(rf"""(?<![\w-])(?:class|id|role)\s*=\s*["']?(?:[^"'>]*\s)?(?:{_PART}[-_]+)*{_NAME}(?:[-_]+(?:{_NAME}|{_PART}))*(?=["'\s>]|$)""", re.I)
+"""A whole name that tells, such as "sidebar" or "cookie-notice". Names like "has-sidebar" describe what is beside the text."""
+FRAMES = frozenset("html body main article".split())
+"""Elements that hold the main text whatever they are called, but for articles within articles, which may be comments."""
 LEAST_WORD, LEAST_TAG = 0.5, 0.05
 """Words score at least the one and tags at most minus the other, whatever was counted."""
 
@@ -59,7 +64,8 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool]]:
                     if name == tag:
                         break
             continue
-        hides = tag in PASSED_OVER or (tag == "header" and not articles) or (tag != "body" and TELLING.search(token[4]) is not None)
+        hides = tag in PASSED_OVER or (tag == "header" and not articles) or (
+            (tag not in FRAMES or (tag == "article" and articles > 0)) and TELLING.search(token[4]) is not None)
         if tag not in EMPTY:
             open_tags.append((tag, hides))
             hidden += hides

@@ -21,6 +21,16 @@ def test_main_text_leaves_out_everything_else(spark):
     assert text == {1: whole, 2: "", 3: "", 4: "", 5: "just words without any tag", 6: whole[:-3], 7: whole}
 
 
+def test_names_that_only_mention_a_sidebar_hide_nothing():
+    scores = {"": 1.0}
+    for frame in ('div class="post has-sidebar"', "div class='entry comments-open'", 'div id="content-sidebar-wrap"', 'article class="share"',
+                  'main id="nav"', 'html class="menu"'):
+        assert extract(f"<{frame}><p>The whole text.</p></{frame.split()[0]}>", scores) == "The whole text."
+    for hidden in ('div class="wide sidebar"', "ul id=nav", 'div class="site-footer"', 'section class="comments-area"', 'p class="ad"'):
+        assert extract(f"<p>Text.</p><{hidden}>Not this</{hidden.split()[0]}>", scores) == "Text."
+    assert extract('<article>Text.<article class="comment">Nice!</article></article>', scores) == "Text."
+
+
 def test_best_run_lies_between_costly_tags():
     scores = {"": 1.0, "div": -3.0, "p": -0.1}
     assert extract("<div>a b</div><div><p>c d e f</p><p>g h</p></div><div>i</div>", scores) == "c d e f\ng h"
