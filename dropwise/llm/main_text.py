@@ -36,8 +36,11 @@ TELLING = re.compile(rf"""(?<![\w-])(?:class|id|role)\s*=\s*["']?(?:[^"'>]*\s)?(
 """A whole name that tells, such as "sidebar" or "cookie-notice". Names like "has-sidebar" describe what is beside the text."""
 FRAMES = frozenset("html body main article".split())
 """Elements that hold the main text whatever they are called, but for articles within articles, which may be comments."""
-LEAST_WORD, LEAST_TAG = 0.5, 0.05
-"""Words score at least the one and tags at most minus the other, whatever was counted."""
+LEAST_WORD, MOST_WORD = 0.5, 1.0
+LEAST_TAG, MOST_TAG, MOST_FRAME = 0.05, 0.2, 10.0
+"""Bounds of a word's score and of what a tag, or a tag of FRAMES, takes off, whatever was counted.
+
+A heading or list item of one word outweighs the few tags between it and the rest of the text."""
 
 
 def _known(tag: str) -> str:
@@ -45,18 +48,22 @@ def _known(tag: str) -> str:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, bool]]:
-    """Texts (kind "") and tags of a page, with whether they belong to a passed-over element."""
+    """Texts (kind "") and tags of a page outside passed-over elements, with whether they lie in an article.
+
+    The tags of an article itself count as outside."""
     open_tags: list[tuple[str, bool]] = []
     hidden = articles = 0
     for token in TOKEN.finditer(html):
         raw, closes, tag = token[0], token[2], (token[3] or "").lower()
         if not tag:
             if token[1] is None and (raw[0] != "<" or raw == "<"):
-                yield "", raw, hidden > 0
+                if not hidden:
+                    yield "", raw, articles > 0
             continue
         if closes:
             if any(name == tag for name, _ in open_tags):
-                yield tag, "/", hidden > 0
+                if not hidden:
+                    yield tag, "/", articles > 0 and tag != "article"
                 while open_tags:
                     name, hides = open_tags.pop()
                     hidden -= hides
@@ -70,24 +77,21 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool]]:
             open_tags.append((tag, hides))
             hidden += hides
             articles += tag == "article"
-        yield tag, "", hidden > 0
+        if not hidden:
+            yield tag, "", articles > 0 and tag != "article"
 
 
 def tag_counts(pages: DataFrame) -> DataFrame:
-    """How often words ("") and tags lie inside and outside of ``article`` in pages (html) that have one."""
+    """How often words ("") and tags lie inside and outside of ``article`` in pages (html) that have one.
+
+    Passed-over elements don't count, as their tags say nothing about the text that is left."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, list[int]] = {}
         for batch in batches:
             for html in batch["html"]:
-                inside = 0
-                for tag, text, _ in _tokens(html):
-                    if tag == "article":
-                        inside += -1 if text else 1
-                        part = 1
-                    else:
-                        part = 0 if inside else 1
-                    totals.setdefault(_known(tag) if tag else "", [0, 0])[part] += 1 if tag else len(text.split())
+                for tag, text, inside in _tokens(html):
+                    totals.setdefault(_known(tag) if tag else "", [0, 0])[not inside] += 1 if tag else len(text.split())
         yield pd.DataFrame([(k, *v) for k, v in totals.items()], columns=["tag", "inside", "outside"])
 
     labelled = pages.select("html").where(F.lower("html").contains("<article"))
@@ -96,25 +100,31 @@ def tag_counts(pages: DataFrame) -> DataFrame:
 
 
 def learn_scores(pages: DataFrame) -> dict[str, float]:
-    """The score of a word ("") and of each tag; the least ones where no page is labelled."""
+    """The score of a word ("") and of each tag; the least ones where no page is labelled.
+
+    One occurrence, shared out as all tokens are, is added to each count, so that a tag without
+    evidence is neutral."""
     counts = {tag: (inside, outside) for tag, inside, outside in tag_counts(pages).collect()}  # a row for each known tag
-    total = [sum(c[k] for c in counts.values()) + len(counts) + 1 for k in (0, 1)]
-    scores = {tag: math.log((i + 1) / total[0]) - math.log((o + 1) / total[1]) for tag, (i, o) in counts.items()}
-    return {tag: max(LEAST_WORD, x) if tag == "" else min(-LEAST_TAG, x) for tag, x in (scores | {"": scores.get("", 0.0)}).items()}
+    total = [sum(c[k] for c in counts.values()) + 1 for k in (0, 1)]
+    ratio = lambda i, o: math.log((i / total[0] + 1 / sum(total)) / (o / total[1] + 1 / sum(total)))
+    scores = {tag: max(-MOST_FRAME if tag in FRAMES else -MOST_TAG, min(-LEAST_TAG, ratio(*c))) for tag, c in counts.items()}
+    return scores | {"": max(LEAST_WORD, min(MOST_WORD, ratio(*counts.get("", (0, 0)))))}
 
 
 def extract(html: str | None, scores: dict[str, float]) -> str:
-    """The main text of one page: its blocks in order, one a line, with single spaces."""
-    tokens = [(tag, text) for tag, text, hidden in _tokens(html or "") if not hidden]
+    """The main text of one page: its blocks in order, one a line, with single spaces.
+
+    Within an article tags take off the least, as the page itself says that its parts belong together."""
+    tokens = list(_tokens(html or ""))
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    for place, (tag, text) in enumerate(tokens):
-        total += scores.get(_known(tag), -LEAST_TAG) if tag else scores[""] * len(text.split())
+    for place, (tag, text, inside) in enumerate(tokens):
+        total += scores[""] * len(text.split()) if not tag else -LEAST_TAG if inside else scores.get(_known(tag), -LEAST_TAG)
         if total <= 0:
             total, start = 0.0, place + 1
         elif total > best:
             best, region = total, (start, place + 1)
     parts = ["\0" if tag and tag not in INLINE else " " if tag == "br" else "" if tag else text.replace("\0", " ")
-             for tag, text in tokens[slice(*region)]]
+             for tag, text, _ in tokens[slice(*region)]]
     blocks = (" ".join(unescape(block).split()) for block in "".join(parts).split("\0"))
     return "\n".join(block for block in blocks if block)
 

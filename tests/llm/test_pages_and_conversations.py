@@ -21,6 +21,17 @@ def test_main_text_leaves_out_everything_else(spark):
     assert text == {1: whole, 2: "", 3: "", 4: "", 5: "just words without any tag", 6: whole[:-3], 7: whole}
 
 
+def test_menus_do_not_cost_articles_their_lists_and_links(spark):
+    menu = "<nav><div><ul>" + '<li><a href="/">Go</a></li>' * 50 + "</ul></div></nav>"
+    inner = '<h1>Title</h1><div><p>Some plain words.</p><p>See <a href="/x">there</a></p><ul><li>one</li><li><a href="/y">two</a></li></ul></div>'
+    frames = ["<article>{}</article>", "<article>{}</article><div>Imprint</div>", "<div>{}</div>"]
+    plain = "<article><p>" + "word " * 300 + "</p></article>"
+    rows = [(i, f"<html><body>{menu}{frame.format(inner)}</body></html>") for i, frame in enumerate(frames)]
+    rows += [(i, f"<html><body>{menu}{plain}</body></html>") for i in range(3, 200)]
+    pages = extract_main_text(spark.createDataFrame(rows, "page_id BIGINT, html STRING")).where("page_id < 3")
+    assert {r.page_id: r.text for r in pages.collect()} == dict.fromkeys(range(3), "Title\nSome plain words.\nSee there\none\ntwo")
+
+
 def test_names_that_only_mention_a_sidebar_hide_nothing():
     scores = {"": 1.0}
     for frame in ('div class="post has-sidebar"', "div class='entry comments-open'", 'div id="content-sidebar-wrap"', 'article class="share"',
