@@ -27,6 +27,8 @@ from dropwise.llm.frames import buckets_for, numbered, read_table, stored
 
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """The split pattern that belongs to the byte-pair vocabulary."""
+SPECIAL = {"<|endoftext|>": 50256}
+"""Strings that are one id wherever a text holds them."""
 END_OF_DOCUMENT = 2
 
 
@@ -48,7 +50,7 @@ def load_vocabulary(folder: str | None = None) -> tiktoken.Encoding:
     """The byte-pair vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def token_pieces(documents: DataFrame, size: int, vocabulary: str | None = None) -> DataFrame:
@@ -63,7 +65,7 @@ def token_pieces(documents: DataFrame, size: int, vocabulary: str | None = None)
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 edges = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:])):
                     rows.append(row)

@@ -37,7 +37,6 @@ def test_piece_that_fits_nowhere():
 
 def test_packed_documents_are_whole(spark, documents, no_documents):
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    vocabulary.encode_special_tokens = True
     rows = pack_documents(documents.select("*", documents.n_words.alias("length")), Capacity(tokens=256, attention=256**2)).collect()
     pieces = {}
     for row in rows:
