@@ -18,8 +18,6 @@ from dropwise.llm.frames import read_table
 from dropwise.llm.words import NOT_SPACE, Block, Words, blocks, byte_classes, find_words, windows
 
 BUCKETS = 1 << 16
-TRUSTED_ROWS = 100_000
-"""Trusted documents are at most so many labelled ones, chosen by the hash of their id."""
 THRESHOLD = -0.15
 """Least mean log ratio of an n-gram in a kept document."""
 PRIOR = 1.0
@@ -133,15 +131,10 @@ def judge(documents: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD
     return documents.select(*kept).mapInArrow(measure, schema)
 
 
-def trusted_ids(labels: DataFrame, most: int = TRUSTED_ROWS) -> DataFrame:
-    """Up to ``most`` ids of documents labelled good, chosen by hash."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-
-
 def corpus_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
-    """The log ratios that all ``documents`` and the trusted ones among them give."""
-    trusted = F.broadcast(trusted_ids(labels).withColumn("trusted", F.lit(True)))  # TRUSTED_ROWS at most
+    """The log ratios that all ``documents`` and those labelled good among them give."""
+    # the trusted ids have no size bound, so they are never broadcast
+    trusted = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True)).hint("shuffle_hash")
     marked = documents.select("doc_id", "text").join(trusted, "doc_id", "left")
     return log_ratios(ngram_counts(marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))))
 

@@ -31,6 +31,11 @@ def test_rules_tell_junk_from_plain_text(spark, documents, no_documents):
     assert not corpus_ratios(corpus, labels.limit(0)).any() and not corpus_ratios(no_documents, labels).any()
 
 
+def test_every_good_label_counts(spark):
+    documents = spark.range(100_100).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    assert not corpus_ratios(documents, documents.selectExpr("doc_id", "1 AS quality")).any()
+
+
 def test_line_model_scores_unseen_documents(spark, documents, no_documents):
     corpus, labels = _corpus(spark)
     model = learn_quality(corpus, labels)
