@@ -54,12 +54,11 @@ def round_half_even(x: Column, places: int) -> Column:
     return F.when(is_finite(x), r / F.lit(s)).otherwise(x)
 
 
-def round_half_even_decimal(x: Column, places: int, precision: int = 12) -> Column:
-    """:func:`round_half_even`, returned as an exact ``DECIMAL(precision, places)``."""
-    s = float(10 ** places)
-    units = (round_half_even(x, places) * F.lit(s))
-    return (F.rint(units).cast("decimal(38,0)") / F.lit(10 ** places)).cast(
-        f"decimal({precision},{places})")
+def rounded_amount(x: Column, places: int = 2, precision: int = 12) -> Column:
+    """A double as ``DECIMAL(precision, places)``: multiplied as a double, then rounded half to even.
+
+    So 2.675, which lies just below its text, gives 2.68, as its product is exactly 267.5."""
+    return (F.rint(x * F.lit(float(10 ** places))).cast("decimal(38,0)") / F.lit(10 ** places)).cast(f"decimal({precision},{places})")
 
 
 def pct_half_up(part: Column, whole: Column, places: int = 2, zero=0.0) -> Column:

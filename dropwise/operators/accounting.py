@@ -29,12 +29,22 @@ def _issue_exprs(profile: DatasetProfile) -> dict[tuple[str, str], F.Column]:
 _AGGS: dict = {}
 
 
-def batch_summary(lines: DataFrame, profile: DatasetProfile) -> DataFrame:
+def batch_summary(lines: DataFrame, profile: DatasetProfile, duplicates: DataFrame | None = None) -> DataFrame:
     """One row per batch: bucket counts, valid lines needing a fix, and every issue count
-    as column ``i|<column>|<type>``. The aggregate expressions are built once per profile."""
+    as column ``i|<column>|<type>``. The aggregate expressions are built once per profile.
+
+    With ``duplicates``, the lines are cleaned ones without a bucket, and the duplicate lines are
+    counted apart, so that the lines need no join."""
     if profile not in _AGGS:
         _AGGS[profile] = _summary_aggs(profile)
-    return lines.groupBy("batch_id").agg(*_AGGS[profile])
+    if duplicates is None:
+        return lines.groupBy("batch_id").agg(*_AGGS[profile])
+    summary = lines.withColumn("bucket", F.when(F.col("invalid"), "invalid").otherwise("valid")).groupBy("batch_id").agg(*_AGGS[profile])
+    repeated = duplicates.groupBy("batch_id").agg(F.count("*").alias("_lines"), F.count_if("needs_fix").alias("_fixed"))
+    issue = f"i|{profile.key}|duplicate"
+    return (summary.join(repeated, "batch_id", "left").na.fill(0, ["_lines", "_fixed"])
+            .withColumns({"valid_rows": F.col("valid_rows") - F.col("_lines"), "duplicate_rows": F.col("_lines"), issue: F.col("_lines"),
+                          "valid_fixed_rows": F.col("valid_fixed_rows") - F.col("_fixed")}).drop("_lines", "_fixed"))
 
 
 def _summary_aggs(profile: DatasetProfile) -> list:

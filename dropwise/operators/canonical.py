@@ -6,22 +6,18 @@ most frequent spelling that is in proper case (ties: earliest line); else the mo
 frequent spelling (ties: earliest line) in smart title case. Every input line counts,
 including lines later rejected.
 
-Plan: one partial aggregate over (batch, column, spelling) of all text columns at once
-(the columns are unpivoted with ``explode`` before the map-side combine, so the shuffle
-carries one row per distinct spelling per task, not per line), a second small aggregate
-picks the winner with ``max`` over an ordered struct, and the resulting map is joined back
-by (batch, lower-cased spelling)."""
+Plan: one partial aggregate over (batch, column, spelling) of the text columns (unpivoted with
+``explode`` before the map-side combine, so the shuffle carries one row per distinct spelling per
+task, not per line). What follows runs on spellings. Only those that are not canonical themselves
+are joined back to the lines."""
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropwise.functions.text import is_proper_case, smart_title
-from dropwise.profile import DatasetProfile
+from dropwise.profile import ColumnRule, DatasetProfile
 
-# Above this many (batch, column, spelling) entries the map is joined by shuffle instead of
-# being broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 SEP = "\u0001"
 
 
@@ -29,60 +25,70 @@ def title_columns(profile: DatasetProfile) -> list[str]:
     return [c.name for c in profile.columns if c.case == "title"]
 
 
-def _allowed_lookup(profile: DatasetProfile, column: Column, key: Column) -> Column:
-    """Allowed value whose lower case equals key in that column, else null."""
-    entries = []
-    for c in profile.columns:
-        if c.case == "title" and c.allowed:
-            inner = F.create_map(*[x for a in c.allowed for x in (F.lit(a.lower()), F.lit(a))])
-            entries += [F.lit(c.name), inner]
-    if not entries:
-        return F.lit(None).cast("string")
-    return F.try_element_at(F.try_element_at(F.create_map(*entries), column), key)
+def open_columns(profile: DatasetProfile) -> list[str]:
+    """Title-case columns without a list of allowed values: their forms depend on the batch."""
+    return [c.name for c in profile.columns if c.case == "title" and not c.allowed]
 
 
-def canonical_map(prepared: DataFrame, profile: DatasetProfile) -> DataFrame:
-    """(batch_id, column_name, form_key, canonical, n_lines) from prepared lines.
+def allowed_form(rule: ColumnRule, key: Column) -> Column:
+    """The allowed value of a column whose lower case equals ``key``, else null."""
+    if not rule.allowed:
+        return F.lit(None).cast("string")
+    return F.try_element_at(F.create_map(*[x for a in rule.allowed for x in (F.lit(a.lower()), F.lit(a))]), key)
 
-    ``prepared`` carries ``f_<col>``: the present value with white-space runs collapsed."""
-    cols = title_columns(profile)
+
+def _spellings(prepared: DataFrame, columns: list[str]) -> DataFrame:
+    """(batch_id, column_name, form, form_key, n, rank): how often each spelling occurs, and how it ranks."""
     stacked = (prepared
                .select("batch_id", "row_no", F.explode(F.array(*[
                    F.struct(F.lit(c).alias("column_name"), F.col(f"f_{c}").alias("form"))
-                   for c in cols])).alias("s"))
+                   for c in columns])).alias("s"))
                .select("batch_id", "row_no", "s.column_name", "s.form")
                .where(F.col("form").isNotNull()))
-    spellings = (stacked.groupBy("batch_id", "column_name", "form")
-                 .agg(F.count(F.lit(1)).alias("n"), F.min("row_no").alias("first_row")))
-    ranked = spellings.select(
-        "batch_id", "column_name", F.lower("form").alias("form_key"), "n",
-        F.struct(is_proper_case(F.col("form")).alias("proper"), F.col("n"),
-                 (-F.col("first_row")).alias("earliest"), F.col("form")).alias("rank"))
-    best = (ranked.groupBy("batch_id", "column_name", "form_key")
-            .agg(F.max("rank").alias("best"), F.sum("n").alias("n_lines")))
-    allowed = _allowed_lookup(profile, F.col("column_name"), F.col("form_key"))
-    canonical = (F.when(allowed.isNotNull(), allowed)
-                 .when(F.col("best.proper"), F.col("best.form"))
-                 .otherwise(smart_title(F.col("best.form"))))
-    return best.select("batch_id", "column_name", "form_key", canonical.alias("canonical"),
-                       "n_lines")
-
-
-def attach_canonical(prepared: DataFrame, cmap: DataFrame, profile: DatasetProfile,
-                     broadcast: bool) -> DataFrame:
-    """Add ``canon_<col>`` for every title-case column by joining the canonical map.
-
-    Every column joins the same, unfiltered map on (batch, column name + spelling), so
-    with ``broadcast`` the map is shipped once and reused by all the joins, and the lines
-    are not shuffled; the caller decides from the map's row count."""
-    side = cmap.select(F.col("batch_id").alias("cb"),
-                       F.concat_ws(SEP, "column_name", "form_key").alias("ck"),
-                       F.col("canonical").alias("cc"))
-    if broadcast:
-        side = F.broadcast(side)
+    return (stacked.groupBy("batch_id", "column_name", "form")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("row_no").alias("first_row"))
+            .select("batch_id", "column_name", "form", F.lower("form").alias("form_key"), "n",
+                    F.struct(is_proper_case(F.col("form")).alias("proper"), F.col("n"),
+                             (-F.col("first_row")).alias("earliest"), F.col("form")).alias("rank")))
+
+
+def _canonical(profile: DatasetProfile, best: str) -> Column:
+    """The canonical form of a spelling whose group's best one is ``best``."""
+    allowed = F.coalesce(F.lit(None).cast("string"), *(
+        F.when(F.col("column_name") == c.name, allowed_form(c, F.col("form_key"))) for c in profile.columns if c.case == "title"))
+    return F.coalesce(allowed, F.when(F.col(f"{best}.proper"), F.col(f"{best}.form")).otherwise(smart_title(F.col(f"{best}.form"))))
+
+
+def canonical_map(prepared: DataFrame, profile: DatasetProfile) -> DataFrame:
+    """(batch_id, column_name, form_key, canonical, n_lines) from prepared lines.
+
+    ``prepared`` carries ``f_<col>``: the present value with white-space runs collapsed."""
+    return (_spellings(prepared, title_columns(profile)).groupBy("batch_id", "column_name", "form_key")
+            .agg(F.max("rank").alias("best"), F.sum("n").alias("n_lines"))
+            .select("batch_id", "column_name", "form_key", _canonical(profile, "best").alias("canonical"), "n_lines"))
+
+
+def respellings(prepared: DataFrame, profile: DatasetProfile, columns: list[str]) -> DataFrame:
+    """(batch_id, spelling, canonical) of every spelling in these columns that is not canonical itself.
+
+    ``spelling`` starts with the column's name."""
+    best = F.max("rank").over(Window.partitionBy("batch_id", "column_name", "form_key"))
+    return (_spellings(prepared, columns).withColumn("best", best).withColumn("canonical", _canonical(profile, "best"))
+            .where("canonical != form")
+            .select("batch_id", F.concat_ws(SEP, "column_name", "form").alias("spelling"), "canonical"))
+
+
+def attach_canonical(prepared: DataFrame, respelled: DataFrame, profile: DatasetProfile, columns: list[str]) -> DataFrame:
+    """Add ``canon_<col>`` for every title-case column: looked up in ``respelled`` for ``columns``,
+    else the allowed value or the spelling as it is.
+
+    ``respelled`` should be a stored table: the planner then broadcasts it, once for all columns, if
+    its files are small enough, and joins by shuffle otherwise."""
+    side = respelled.toDF("cb", "ck", "cc")
     out = prepared
-    for c in title_columns(profile):
-        key = F.concat_ws(SEP, F.lit(c), F.lower(out[f"f_{c}"]))
-        out = (out.join(side, (out["batch_id"] == side["cb"]) & (key == side["ck"]), "left")
-               .withColumnRenamed("cc", f"canon_{c}").drop("cb", "ck"))
-    return out
+    for c in columns:
+        key = F.concat_ws(SEP, F.lit(c), out[f"f_{c}"])
+        out = (out.join(side, (out["batch_id"] == side["cb"]) & (key == side["ck"]) & out[f"f_{c}"].isNotNull(), "left")
+               .withColumn(f"canon_{c}", F.coalesce("cc", f"f_{c}")).drop("cb", "ck", "cc"))
+    listed = {c.name: c for c in profile.columns if c.case == "title" and c.name not in columns}
+    return out.withColumns({f"canon_{n}": F.coalesce(allowed_form(c, F.lower(f"f_{n}")), F.col(f"f_{n}")) for n, c in listed.items()})

@@ -13,11 +13,11 @@ row, and the valid holder of a key across batches is the earliest-arriving batch
 survivor. That makes the cross-batch rule an aggregate instead of a sequential loop, so all
 batches are judged in one job.
 
-Plan, chosen to stay balanced when one key or one group of identical lines holds a large
-share of the rows: only aggregates see the lines (partial, map-side combined), the
-aggregates are joined among themselves at key grain, and the lines are joined once to the
-result on their cleaned values (a skewed partition there is split by AQE's skew join,
-because the other side has one row per group).
+Plan: most keys occur once and are new. One aggregate with a map-side combine finds the others, and
+only their lines are judged, by aggregates that are joined among themselves. So one key or one
+group of identical lines may hold a large share of the rows: a skewed partition of a join is split
+at run time, because its other side has one row per group. The result lists the duplicate lines
+only.
 """
 from __future__ import annotations
 
@@ -25,67 +25,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.profile import DatasetProfile
+from dropwise.session import stage
 
 
-def assign_buckets(cleaned: DataFrame, arrival: DataFrame, history: DataFrame,
-                   profile: DatasetProfile) -> DataFrame:
-    """Add bucket, dup_kind, first_row, dup_source, loaded_by and dup_reason to every line.
+def find_duplicates(cleaned: DataFrame, arrival: DataFrame, history: DataFrame, profile: DatasetProfile) -> DataFrame:
+    """The duplicate lines: batch_id, row_no, dup_kind, first_row, dup_source, loaded_by, dup_reason, needs_fix.
 
-    ``arrival``: (batch_id, arrival) with an orderable arrival struct.
-    ``history``: stored orders with their key column and batch_id."""
+    ``cleaned`` is read twice, so pass a stored frame. ``arrival``: (batch_id, arrival) with an orderable
+    arrival struct. ``history``: stored orders with their key column and batch_id."""
     key = f"v_{profile.key}"
-    vals = [f"v_{c}" for c in profile.column_names]
-    cand = cleaned.where(~F.col("invalid")).select("batch_id", "row_no", *vals)
+    # text of all values; nulls are left out of it, under names that tell which
+    values = F.md5(F.to_json(F.struct(*(f"v_{c}" for c in profile.column_names))))
+    passed = cleaned.where(~F.col("invalid"))
+    stored = history.select(F.col(profile.key).alias(key), F.col("batch_id").alias("history_batch"))
+    contested = (passed.groupBy(key).agg(F.count("*").alias("lines")).join(stored, key, "left")
+                 .where("lines > 1 or history_batch is not null").select(key, "history_batch"))
+    lines = stage(passed.join(contested, key).select("batch_id", "row_no", key, "history_batch", "needs_fix", values.alias("values")))
 
-    same = cand.groupBy("batch_id", *vals).agg(F.min("row_no").alias("first_same"))
+    same = lines.groupBy("batch_id", key, "values").agg(F.min("row_no").alias("first_same"))
     firsts = same.groupBy("batch_id", key).agg(F.min("first_same").alias("first_row"))
     owners = (firsts.join(arrival, "batch_id", "left")
-              .withColumn("arrival", F.coalesce(
-                  "arrival", F.struct(F.lit(None).cast("timestamp").alias("at"),
-                                      F.col("batch_id").alias("id"))))
+              .withColumn("arrival", F.coalesce("arrival", F.struct(F.lit(None).cast("timestamp").alias("at"), F.col("batch_id").alias("id"))))
               .groupBy(key).agg(F.min_by("batch_id", "arrival").alias("owner")))
-    stored = history.select(F.col(profile.key).alias(key),
-                            F.col("batch_id").alias("history_batch"))
-    per_key = (firsts.join(owners, key)
-               .join(stored, key, "left"))
-    per_group = same.join(per_key, ["batch_id", key])
+    judged = lines.join(same.join(firsts, ["batch_id", key]).join(owners, key), ["batch_id", key, "values"])
 
-    g = per_group.select(*[F.col(c).alias(f"g_{c}") for c in ["batch_id", *vals]],
-                         "first_same", "first_row", "owner", "history_batch",
-                         F.lit(True).alias("g_ok"))
-    # Invalid lines never match (they keep null group columns); the rest match their group
-    # on the batch and every cleaned value, nulls equal.
-    cond = ((~cleaned["invalid"]) == g["g_ok"]) & (cleaned["batch_id"] == g["g_batch_id"])
-    for v in vals:
-        cond = cond & cleaned[v].eqNullSafe(g[f"g_{v}"])
-    joined = cleaned.join(g, cond, "left").drop(*[f"g_{c}" for c in ["batch_id", *vals]], "g_ok")
+    row, k = F.col("row_no"), F.col(key)
+    kind = (F.when(row > F.col("first_same"), "exact").when(row > F.col("first_row"), "conflict")
+            .when(F.col("history_batch").isNotNull() | (F.col("owner") != F.col("batch_id")), "already_loaded"))
+    first = F.col("first_row").cast("string")
+    reason = (F.when(kind == "exact", F.concat(F.lit("exact duplicate of row "), first))
+              .when(kind == "conflict", F.concat(F.lit(f"{profile.key} "), k, F.lit(" already appears on row "), first, F.lit(" with different values")))
+              .otherwise(F.concat(F.lit(f"{profile.key} "), k, F.lit(" was already loaded by a previous upload"))))
+    loaded = kind == "already_loaded"
+    return judged.where(kind.isNotNull()).select(
+        "batch_id", "row_no", kind.alias("dup_kind"), "first_row",
+        F.when(loaded, F.when(F.col("history_batch").isNotNull(), "history").otherwise("batch")).alias("dup_source"),
+        F.when(loaded, F.coalesce("history_batch", "owner")).alias("loaded_by"), reason.alias("dup_reason"), "needs_fix")
 
-    row = F.col("row_no")
-    exact = row > F.col("first_same")
-    conflict = ~exact & (row > F.col("first_row"))
-    survivor = row == F.col("first_row")
-    already = survivor & (F.col("history_batch").isNotNull()
-                          | (F.col("owner") != F.col("batch_id")))
-    dup_kind = (F.when(F.col("invalid"), F.lit(None))
-                .when(exact, F.lit("exact"))
-                .when(conflict, F.lit("conflict"))
-                .when(already, F.lit("already_loaded")))
-    k = F.col(key)
-    reason = (F.when(F.col("dup_kind") == "exact",
-                     F.concat(F.lit("exact duplicate of row "), F.col("first_row").cast("string")))
-              .when(F.col("dup_kind") == "conflict",
-                    F.concat(F.lit(f"{profile.key} "), k, F.lit(" already appears on row "),
-                             F.col("first_row").cast("string"), F.lit(" with different values")))
-              .when(F.col("dup_kind") == "already_loaded",
-                    F.concat(F.lit(f"{profile.key} "), k,
-                             F.lit(" was already loaded by a previous upload"))))
-    return (joined
-            .withColumn("dup_kind", dup_kind)
-            .withColumn("bucket", F.when(F.col("invalid"), "invalid")
-                        .when(F.col("dup_kind").isNotNull(), "duplicate").otherwise("valid"))
-            .withColumn("dup_source", F.when(F.col("dup_kind") == "already_loaded",
-                                             F.when(F.col("history_batch").isNotNull(), "history")
-                                             .otherwise("batch")))
-            .withColumn("loaded_by", F.when(F.col("dup_kind") == "already_loaded",
-                                            F.coalesce("history_batch", "owner")))
-            .withColumn("dup_reason", reason))
+
+def with_buckets(cleaned: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Every cleaned line with its bucket, and why it is a duplicate if it is one."""
+    return (cleaned.join(duplicates.drop("needs_fix"), ["batch_id", "row_no"], "left")
+            .withColumn("bucket", F.when(F.col("invalid"), "invalid").when(F.col("dup_kind").isNotNull(), "duplicate").otherwise("valid")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropwise.operators import accounting
+from dropwise.operators.dedupe import with_buckets
 from dropwise.plans import analytics as A
 from dropwise.plans import order_load as ol
 from dropwise.plans.records import RecordFilters
@@ -54,9 +55,9 @@ def load_report(spark: SparkSession, folder: str, sample_rejects: int = 8) -> di
     """What a load of the order rows would do: per-batch accounting, issues by column and
     type, and the first rejected lines of each batch (a fixed-size sample per batch)."""
     profile = load_profile()
-    b = ol.bucketed_lines(ol.order_inputs(spark, folder), profile)
-    summary = ol.batch_summary_of(b, profile)
-    rej = ol.rejected_rows_of(b, profile)
+    lines, duplicates = ol.judged_lines(ol.order_inputs(spark, folder), profile)
+    summary = accounting.batch_summary(lines, profile, duplicates)
+    rej = ol.rejected_rows_of(with_buckets(lines, duplicates), profile)
     first = rej.withColumn("_n", F.row_number().over(
         Window.partitionBy("batch_id").orderBy("row_number"))).where(F.col("_n") <= sample_rejects)
     return {"accounting": accounting.batch_stats(summary),

@@ -2,12 +2,13 @@
 rejected rows, issue counts and per-batch accounting.
 
 ``bucketed_lines`` is the single plan all outputs derive from:
-  distinct lines -> trim/missing projection -> canonical spelling map (aggregate + join)
-  -> profile rules (one projection) -> duplicate buckets (aggregates + one join).
+  distinct lines -> trim/missing projection -> changed spellings (aggregate + join)
+  -> profile rules (one projection) -> stored lines -> duplicates among repeated keys.
 No Python runs per row; every step is a Catalyst expression or relational operator.
 """
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,14 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.functions.numbers import amount_text
-from dropwise.functions.text import trim_ws
 from dropwise.operators import accounting
-from dropwise.operators.canonical import BROADCAST_MAX_ROWS, attach_canonical, canonical_map
+from dropwise.operators.canonical import attach_canonical, canonical_map, open_columns, respellings, title_columns
 from dropwise.operators.clean import clean, prepare
-from dropwise.operators.dedupe import assign_buckets
+from dropwise.operators.dedupe import find_duplicates, with_buckets
 from dropwise.plans.records import page_of
 from dropwise.profile import DatasetProfile, load_profile
-from dropwise.session import materialize
+from dropwise.session import stage
 from dropwise.sources import tables
 
 TODAY = date(2026, 12, 31)
@@ -31,14 +31,16 @@ TODAY = date(2026, 12, 31)
 @dataclass
 class LoadInputs:
     """What a load reads: raw lines, batch arrival order and the keys already stored."""
-    lines: DataFrame        # batch_id, row_no, the profile's text columns
+    lines: DataFrame        # batch_id, row_no, the profile's text columns; lines may be repeated
     arrival: DataFrame      # batch_id, arrival (orderable struct)
     history: DataFrame      # stored orders: profile key + batch_id
 
 
-def order_inputs(spark: SparkSession, folder: str) -> LoadInputs:
+def order_inputs(spark: SparkSession, folder: str, profile: DatasetProfile | None = None) -> LoadInputs:
+    """The order rows and the stored history, with the columns that the profile names."""
+    profile = profile or load_profile()
     return LoadInputs(
-        lines=tables.input_lines(tables.order_rows(spark, folder)),
+        lines=tables.order_rows(spark, folder).select("batch_id", "row_no", *profile.column_names),
         arrival=tables.arrival_order(tables.batches(spark, folder)),
         history=tables.loaded_orders(spark, folder).select("order_id", "batch_id"))
 
@@ -47,21 +49,24 @@ def canonical_spellings(lines: DataFrame, profile: DatasetProfile) -> DataFrame:
     return canonical_map(prepare(lines, profile), profile)
 
 
-def cleaned_lines(lines: DataFrame, profile: DatasetProfile, today: date = TODAY,
-                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Every line with every rule evaluated (see :mod:`dropwise.operators.clean`).
+def cleaned_lines(lines: DataFrame, profile: DatasetProfile, today: date = TODAY, all_spellings: bool = False,
+                  keep: Sequence[str] = ("*",), path: str | None = None) -> DataFrame:
+    """Every distinct line with every rule evaluated (see :mod:`dropwise.operators.clean`), stored with
+    the columns to ``keep``. A filter on stored results is cheap; one on the rules would repeat them.
 
-    The trimmed lines are checkpointed, so the spelling map and the rules both start from
-    them without trimming twice. The canonical map is checkpointed and counted once; it is
-    broadcast only when that count is within ``broadcast_max_rows``, else joined by
-    shuffle."""
-    prep = materialize(prepare(lines, profile))
-    cmap = materialize(canonical_map(prep, profile))
-    small = cmap.count() <= broadcast_max_rows
-    return clean(attach_canonical(prep, cmap, profile, broadcast=small), profile, today)
+    A first pass over the text columns without allowed values finds the spellings to change; they are
+    stored, and joined to the lines in the second. With ``all_spellings``, unlisted values of the other
+    columns are spelled alike as well: no rule depends on it."""
+    columns = title_columns(profile) if all_spellings else open_columns(profile)
+    respelled = None
+    if columns:
+        texts = profile.only(*columns)
+        respelled = stage(respellings(prepare(tables.input_lines(lines.select("batch_id", "row_no", *columns)), texts), texts, columns))
+    spelled = attach_canonical(prepare(tables.input_lines(lines), profile), respelled, profile, columns)
+    return stage(clean(spelled, profile, today).select(*keep), path)
 
 
-def bucket_input_columns(profile: DatasetProfile) -> list[str]:
+def kept_columns(profile: DatasetProfile) -> list[str]:
     """Columns of the cleaned lines that the duplicate rules and the load outputs read."""
     per_col = [f"{p}_{c}" for c in profile.column_names
                for p in ("v", "m", "exp", "fill", "te", "ve", "st")]
@@ -69,40 +74,40 @@ def bucket_input_columns(profile: DatasetProfile) -> list[str]:
             "needs_fix"]
 
 
-def bucketed_lines(inputs: LoadInputs, profile: DatasetProfile, today: date = TODAY,
-                   cleaned: DataFrame | None = None) -> DataFrame:
-    """Cleaned lines with their bucket. The duplicate rules read the cleaned lines in
-    several branches (aggregates and the final join), so they are checkpointed once here:
-    computed once, and later plans (and recovery after a lost executor) start from the
-    written copy."""
-    if cleaned is None:
-        cleaned = materialize(cleaned_lines(inputs.lines, profile, today)
-                              .select(*bucket_input_columns(profile)))
-    return assign_buckets(cleaned, inputs.arrival, inputs.history, profile)
+def judged_lines(inputs: LoadInputs, profile: DatasetProfile, today: date = TODAY, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The cleaned lines and the duplicates among them, both stored (below ``folder``, if given).
 
+    The lines are written once; everything else reads from there the columns that it needs."""
+    place = lambda name: folder and f"{folder}/{name}"
+    cleaned = cleaned_lines(inputs.lines, profile, today, keep=kept_columns(profile), path=place("lines"))
+    return cleaned, stage(find_duplicates(cleaned, inputs.arrival, inputs.history, profile), place("duplicates"))
 
-def derive(lines: DataFrame, profile: DatasetProfile) -> DataFrame:
-    """revenue = quantity x unit_price (exact, 2 places), order_month 'yyyy-MM',
-    sla_breached = delivery_days > SLA days (null when days are null)."""
-    r = profile.roles
-    qty, price = F.col(f"v_{r['quantity']}"), F.col(f"v_{r['price']}")
-    return (lines
-            .withColumn("revenue", (qty.cast("decimal(10,0)") * price).cast("decimal(14,2)"))
-            .withColumn("order_month", F.date_format(F.col(f"v_{r['date']}"), "yyyy-MM"))
-            .withColumn("sla_breached", F.col(f"v_{r['delivery_days']}") > F.lit(profile.sla_days)))
 
+def bucketed_lines(inputs: LoadInputs, profile: DatasetProfile, today: date = TODAY) -> DataFrame:
+    """Cleaned lines with their bucket."""
+    return with_buckets(*judged_lines(inputs, profile, today))
 
-CLEAN_ORDER_COLUMNS = ["order_id", "order_date", "region", "state", "city", "category",
-                       "product", "quantity", "unit_price", "status", "delivery_days"]
+
+def derived_columns(profile: DatasetProfile) -> dict[str, F.Column]:
+    """What follows from the columns of an order, as far as the profile gives them their parts:
+    revenue = quantity x unit_price (exact, 2 places), order_month 'yyyy-MM', and sla_breached =
+    delivery_days > SLA days (null when days are null)."""
+    value = {part: F.col(f"v_{name}") for part, name in profile.roles.items()}
+    derived = {}
+    if {"quantity", "price"} <= value.keys():
+        derived["revenue"] = (value["quantity"].cast("decimal(10,0)") * value["price"]).cast("decimal(14,2)")
+    if "date" in value:
+        derived["order_month"] = F.date_format(value["date"], "yyyy-MM")
+    if "delivery_days" in value:
+        derived["sla_breached"] = value["delivery_days"] > F.lit(profile.sla_days)
+    return derived
 
 
 def clean_orders_of(bucketed: DataFrame, profile: DatasetProfile) -> DataFrame:
     """Valid lines as typed orders with derived metrics."""
-    valid = derive(bucketed.where(F.col("bucket") == "valid"), profile)
-    typed = {"quantity": "int", "delivery_days": "int", "unit_price": "decimal(12,2)"}
-    cols = [F.col(f"v_{c}").cast(typed[c]).alias(c) if c in typed else F.col(f"v_{c}").alias(c)
-            for c in profile.column_names]
-    return valid.select("batch_id", "row_no", *cols, "revenue", "order_month", "sla_breached")
+    typed = [F.col(f"v_{c.name}").cast(c.spark_type).alias(c.name) for c in profile.columns]
+    derived = [column.alias(name) for name, column in derived_columns(profile).items()]
+    return bucketed.where(F.col("bucket") == "valid").select("batch_id", "row_no", *typed, *derived)
 
 
 def rejected_rows_of(bucketed: DataFrame, profile: DatasetProfile) -> DataFrame:
@@ -116,8 +121,9 @@ def rejected_rows_of(bucketed: DataFrame, profile: DatasetProfile) -> DataFrame:
                     raw.alias("raw_data")))
 
 
-def batch_summary_of(bucketed: DataFrame, profile: DatasetProfile) -> DataFrame:
-    return accounting.batch_summary(bucketed, profile)
+def batch_summary_of(inputs: LoadInputs, profile: DatasetProfile) -> DataFrame:
+    lines, duplicates = judged_lines(inputs, profile)
+    return accounting.batch_summary(lines, profile, duplicates)
 
 
 # ---- jobs over the order tables: (spark, folder) -> DataFrame ----------------------
@@ -145,23 +151,26 @@ def canonical_spelling(spark: SparkSession, folder: str) -> DataFrame:
     return canonical_spellings(tables.input_lines(tables.order_rows(spark, folder)), profile)
 
 
-def _cleaned(spark: SparkSession, folder: str) -> tuple[DataFrame, DatasetProfile]:
+def _cleaned(spark: SparkSession, folder: str, *parts: str, keep: Sequence[str] = ("*",), all_spellings: bool = False) -> tuple[DataFrame, DatasetProfile]:
+    """The cleaned lines, with the columns to ``keep``; only ``parts`` of an order are cleaned, if any are named."""
     profile = load_profile()
-    return cleaned_lines(tables.input_lines(tables.order_rows(spark, folder)), profile), profile
+    if parts:
+        profile = profile.only(*(profile.role(part) for part in parts))
+    return cleaned_lines(order_inputs(spark, folder, profile).lines, profile, all_spellings=all_spellings, keep=keep), profile
 
 
 def clean_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned text columns per line: upper-cased id, canonical spellings with synonyms,
     state filled with its default."""
-    df, profile = _cleaned(spark, folder)
+    df, profile = _cleaned(spark, folder, all_spellings=True)
     cols = [c.name for c in profile.columns if c.type == "string"]
     return df.select("batch_id", "row_no", *[F.col(f"v_{c}").alias(c) for c in cols])
 
 
 def clean_integer(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-number columns per line with a value: parsed value, type, range and change flags."""
-    df, profile = _cleaned(spark, folder)
-    cols = [c.name for c in profile.columns if c.type == "integer"]
+    df, profile = _cleaned(spark, folder, "quantity", "delivery_days")
+    cols = profile.column_names
     stack = F.explode(F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"v_{c}").alias("value"),
         F.col(f"te_{c}").alias("type_error"), F.col(f"ve_{c}").alias("range_error"),
@@ -176,7 +185,7 @@ def clean_integer(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_decimal(spark: SparkSession, folder: str) -> DataFrame:
     """Unit price per line with a value: two-place amount, type and range errors, changed."""
-    df, profile = _cleaned(spark, folder)
+    df, profile = _cleaned(spark, folder, "price")
     c = profile.role("price")
     t = F.col(f"t_{c}")
     text = amount_text(t)
@@ -188,7 +197,7 @@ def clean_decimal(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_date(spark: SparkSession, folder: str) -> DataFrame:
     """Order date per line with a value: date, format index, type/before/future errors."""
-    df, profile = _cleaned(spark, folder)
+    df, profile = _cleaned(spark, folder, "date")
     c = profile.role("date")
     return (df.where(~F.col(f"m_{c}"))
             .select("batch_id", "row_no", F.col(f"v_{c}").alias("value"),
@@ -200,21 +209,20 @@ def clean_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_and_expected(spark: SparkSession, folder: str) -> DataFrame:
     """Per line: optional state filled with its default; delivery days expected but missing."""
-    df, profile = _cleaned(spark, folder)
+    df, profile = _cleaned(spark, folder, keep=("batch_id", "row_no", "fill_state", "exp_delivery_days"))
     return df.select("batch_id", "row_no", F.col("fill_state").alias("state_filled"),
                      F.col(f"exp_{profile.role('delivery_days')}").alias("days_expected_missing"))
 
 
 def row_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Lines breaking at least one rule, with every message in profile order."""
-    df, _ = _cleaned(spark, folder)
+    df, _ = _cleaned(spark, folder, keep=("batch_id", "row_no", "reasons", "invalid"))
     return df.where(F.col("invalid")).select("batch_id", "row_no", "reasons")
 
 
 def standardized_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per line: repaired columns in profile order and whether the line needed any fix."""
-    df, _ = _cleaned(spark, folder)
-    return df.select("batch_id", "row_no", "standardized_columns", "needs_fix")
+    return _cleaned(spark, folder, keep=("batch_id", "row_no", "standardized_columns", "needs_fix"))[0]
 
 
 def row_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,14 +281,12 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def issue_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, column and issue type: lines with that issue (rejected lines included)."""
-    df, profile = _bucketed(spark, folder)
-    return accounting.issue_counts(batch_summary_of(df, profile))
+    return accounting.issue_counts(batch_summary_of(order_inputs(spark, folder), load_profile()))
 
 
 def batch_accounting(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: total, valid, invalid and duplicate lines, success rate, quality score."""
-    df, profile = _bucketed(spark, folder)
-    return accounting.batch_stats(batch_summary_of(df, profile))
+    return accounting.batch_stats(batch_summary_of(order_inputs(spark, folder), load_profile()))
 
 
 def issue_matrix_of(issues: DataFrame) -> DataFrame:
@@ -310,9 +316,10 @@ def quality_report_of(issues: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: issue totals by type and rejected lines by kind."""
-    df, profile = _bucketed(spark, folder)
-    issues = accounting.issue_counts(batch_summary_of(df, profile))
-    return quality_report_of(issues, rejected_rows_of(df, profile))
+    profile = load_profile()
+    lines, duplicates = judged_lines(order_inputs(spark, folder), profile)
+    issues = accounting.issue_counts(accounting.batch_summary(lines, profile, duplicates))
+    return quality_report_of(issues, rejected_rows_of(with_buckets(lines, duplicates), profile))
 
 
 def ledger_shares_of(stats: DataFrame) -> DataFrame:

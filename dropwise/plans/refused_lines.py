@@ -65,5 +65,4 @@ def unlisted_values_of(cleaned: DataFrame, profile: DatasetProfile) -> DataFrame
 def synonym_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The unlisted regions, categories and statuses that order lines were refused for."""
     profile = load_profile()
-    lines = tables.input_lines(tables.order_rows(spark, folder))
-    return unlisted_values_of(ol.cleaned_lines(lines, profile), profile)
+    return unlisted_values_of(ol.cleaned_lines(ol.order_inputs(spark, folder).lines, profile), profile)

@@ -1,19 +1,19 @@
-"""The order store: append-only tables written by the batch load, made visible by the
-ledger.
+"""The order store: append-only tables written by the loads, made visible by the ledger.
 
 Layout under one root folder (a shared file system path on a cluster):
-  orders/     clean orders       partitioned by batch_id, run_id
-  rejected/   rejected rows      partitioned by batch_id, run_id
-  issues/     issue counts       partitioned by batch_id, run_id
-  processed/  clean CSV          one folder per batch and run, one file with header
-  rejected_csv/  rejected CSV    likewise, ordered by line number
+  orders/     clean orders       one folder per run
+  rejected/   rejected rows      one folder per run
+  issues/     issue counts       one folder per run
+  processed/  clean CSV          per run and batch, part files with header, in line order
+  rejected_csv/  rejected CSV    likewise
+  raw/        uploaded files     the bytes of every accepted file, one folder per run
   ledger/     status entries     append-only, one folder per write
-  staging/    bucketed lines of a run (cuts lineage; outputs are derived from it)
+  staging/    cleaned lines and duplicates of a run; all outputs are derived from them
 
-A run writes its data first and its COMPLETED ledger entries last. Readers take, per
-batch, the run named by the batch's latest ledger entry when that entry is COMPLETED, so
-a batch is seen whole or not at all, a failed or retried run leaves nothing visible, and a
-reset is one ledger entry. Nothing is deleted or rewritten in place.
+A run writes its data first and its COMPLETED ledger entries last, all in one write. Readers take
+the last completed run of each batch, unless the batch was queued again since: that hides it. So a
+batch is seen whole or not at all, it stays visible while it is loaded again, and what a failed run
+left is never seen. Nothing is deleted or rewritten in place.
 """
 from __future__ import annotations
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from dropwise.functions.text import trim_ws
 from dropwise.operators import accounting
+from dropwise.operators.dedupe import with_buckets
 from dropwise.plans import order_load as ol
 from dropwise.plans.ledger import batch_status_of, distinct_events, pending_batches
 from dropwise.profile import DatasetProfile, load_profile
@@ -68,16 +69,23 @@ class OrderStore:
         entries.select(*[F.col(f.split()[0]) for f in LEDGER_SCHEMA.split(", ")]) \
             .write.mode("overwrite").parquet(folder)
 
-    def current(self) -> DataFrame:
-        """Latest ledger entry per batch (entries of this store win over nothing else)."""
+    def current(self, *statuses: str) -> DataFrame:
+        """Latest ledger entry per batch, among those with one of ``statuses`` if any are given."""
+        entries = self.ledger()
+        if statuses:
+            entries = entries.where(F.col("status").isin(*statuses))
         order = F.struct("event_at", "event_id")
-        return self.ledger().groupBy("batch_id").agg(
-            F.max_by(F.struct(*[c for c in self.ledger().columns if c != "batch_id"]), order)
+        return entries.groupBy("batch_id").agg(
+            F.max_by(F.struct(*[c for c in entries.columns if c != "batch_id"]), order)
             .alias("e")).select("batch_id", "e.*")
 
+    def completed(self) -> DataFrame:
+        """The entry of each batch's visible run: its last completed one, unless it was queued since."""
+        return self.current("COMPLETED", "QUEUED").where(F.col("status") == "COMPLETED")
+
     def published(self) -> DataFrame:
-        """(batch_id, run_id) of batches whose latest entry is COMPLETED."""
-        return self.current().where(F.col("status") == "COMPLETED").select("batch_id", "run_id")
+        """(batch_id, run_id) of the visible runs."""
+        return self.completed().select("batch_id", "run_id")
 
     def _visible(self, name: str) -> DataFrame | None:
         if not self._exists(name):
@@ -123,58 +131,48 @@ def batch_states(spark: SparkSession, folder: str, store: OrderStore) -> DataFra
         F.max_by("status", F.struct("src", "event_at", "event_id")).alias("status"))
 
 
-def write_run(spark: SparkSession, store: OrderStore, bucketed: DataFrame, batches: DataFrame,
-              profile: DatasetProfile, run_id: str) -> DataFrame:
-    """Stage the bucketed lines of ``batches`` (batch_id), derive and write every output, then
-    publish all of them with one ledger write. Returns the run's per-batch accounting. A failure
+def write_run(store: OrderStore, inputs: ol.LoadInputs, batches: DataFrame, profile: DatasetProfile, today: date = ol.TODAY,
+              malformed: DataFrame | None = None) -> str:
+    """Clean and judge the lines of ``inputs``, which are those of ``batches`` (batch_id), write every
+    output and publish all of them with one ledger write. Returns the run's id.
+
+    ``malformed`` holds lines that could not be read, as rejected rows; they count as invalid. A failure
     records FAILED entries (with the stage and the error) and is raised again."""
-    stage = "validating"
+    run_id, stage = f"r{uuid.uuid4().hex}", "reading"
+
+    def enter(name: str) -> None:
+        nonlocal stage
+        stage = name
+        store.append_ledger(_entries(batches, run_id, "PROCESSING", stage))
 
-    def mark(status: str, stage_name: str, stats: DataFrame | None = None, message=None):
-        store.append_ledger(_entries(batches, run_id, status, stage_name, message=message, stats=stats))
+    def write(frame: DataFrame, name: str) -> DataFrame:
+        path = store.path(f"{name}/run_id={run_id}")
+        frame.write.parquet(path)
+        return store.spark.read.schema(frame.schema).parquet(path)
 
-    mark("PROCESSING", stage)
+    enter("validating")
     try:
-        staging = store.path(f"staging/run_id={run_id}")
-        (bucketed.join(batches, "batch_id", "left_semi").select(*staged_columns(profile))
-         .hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(staging))
-        staged = spark.read.parquet(staging)
-
-        def out(df: DataFrame) -> DataFrame:
-            return df.withColumn("run_id", F.lit(run_id))
-
-        stage = "storing"
-        mark("PROCESSING", stage)
-        clean = ol.clean_orders_of(staged, profile)
-        out(clean).write.mode("append").partitionBy("batch_id", "run_id").parquet(store.path("orders"))
-        rejected = ol.rejected_rows_of(staged, profile)
-        out(rejected).write.mode("append").partitionBy("batch_id", "run_id").parquet(
-            store.path("rejected"))
-        summary = accounting.batch_summary(staged, profile).persist()
-        out(accounting.issue_counts(summary)).write.mode("append") \
-            .partitionBy("batch_id", "run_id").parquet(store.path("issues"))
+        lines, duplicates = ol.judged_lines(inputs, profile, today, store.path(f"staging/run_id={run_id}"))
+        enter("storing")
+        bucketed = with_buckets(lines, duplicates)
+        clean = write(ol.clean_orders_of(bucketed, profile), "orders")
+        rejected, unread = ol.rejected_rows_of(bucketed, profile), None
+        if malformed is not None:
+            rejected, unread = rejected.unionByName(malformed), malformed.groupBy("batch_id").agg(F.count("*").alias("n"))
+        rejected = write(rejected, "rejected")
+        summary = materialize(accounting.batch_summary(lines, profile, duplicates))
+        write(accounting.issue_counts(summary, unread), "issues")
         write_clean_csv(clean, store.path(f"processed/run_id={run_id}"))
         write_rejected_csv(rejected, profile, store.path(f"rejected_csv/run_id={run_id}"))
-        stage = "loading"
-        stats = accounting.batch_stats(summary)
-        mark("COMPLETED", "completed", stats)
-        summary.unpersist()
+        enter("loading")
+        store.append_ledger(_entries(batches, run_id, "COMPLETED", "completed", stats=accounting.batch_stats(summary, unread)))
     except Exception as exc:
-        mark("FAILED", stage, message=str(exc))
+        store.append_ledger(_entries(batches, run_id, "FAILED", stage, message=str(exc)))
         raise
-    return store.current().where(F.col("run_id") == run_id).select(*STATS_COLUMNS)
+    return run_id
 
 
-def staged_columns(profile: DatasetProfile) -> list[str]:
-    """What the outputs read from a run's staged lines (the per-rule intermediates that
-    only served the bucket decision are not staged)."""
-    per_col = [f"{p}_{c}" for c in profile.column_names
-               for p in ("v", "m", "exp", "fill", "te", "ve", "st")]
-    return ["batch_id", "row_no", *profile.column_names, *per_col, "reasons", "needs_fix",
-            "bucket", "dup_kind", "dup_reason"]
-
-
-CSV_CLEAN_COLUMNS = ol.CLEAN_ORDER_COLUMNS + ["revenue", "order_month", "sla_breached"]
+CSV_CLEAN_COLUMNS = [*tables.PROFILE_TEXT_COLUMNS, "revenue", "order_month", "sla_breached"]
 
 
 CSV_QUOTING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -189,7 +187,7 @@ def write_clean_csv(clean: DataFrame, path: str) -> None:
     Range partitioning on (batch, line) spreads a large batch over several writer tasks;
     each batch folder's part files, taken in name order, are its rows in order."""
     (clean.repartitionByRange("batch_id", "row_no").sortWithinPartitions("batch_id", "row_no")
-     .select("batch_id", *CSV_CLEAN_COLUMNS)
+     .drop("row_no")
      .write.mode("overwrite").partitionBy("batch_id").options(**CSV_QUOTING)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
@@ -210,43 +208,51 @@ def write_rejected_csv(rejected: DataFrame, profile: DatasetProfile, path: str)
 
 def _changed(spark: SparkSession, folder: str, store: OrderStore, lines: DataFrame) -> DataFrame:
     """Batches among ``lines`` that are not loaded yet or have gained lines since they were."""
-    counts = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
-    loaded = store.current().select("batch_id", "total_rows")
+    counts = lines.select("batch_id", "row_no").distinct().groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    loaded = store.completed().select("batch_id", "total_rows")
     known = counts.join(batch_states(spark, folder, store), "batch_id", "left").join(loaded, "batch_id", "left")
     unfinished = F.coalesce(F.col("status"), F.lit("QUEUED")) != "COMPLETED"
     return known.where(unfinished | (F.col("lines") > F.col("total_rows"))).select("batch_id")
 
 
-def _affected(inputs: ol.LoadInputs, changed: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
-    """Loaded batches that arrived after a changed batch and share a key with it: what the
-    changed batch stores may no longer be theirs."""
+def overtaken(store: OrderStore, lines: DataFrame, arrival: DataFrame, key: str) -> DataFrame:
+    """Loaded batches that hold an order which an earlier-arriving batch among ``lines`` brings as well:
+    they have to be judged again. Only the keys of these lines are looked up in the store."""
+    stored = store.orders()
+    if stored is None:
+        return lines.select("batch_id").limit(0)
     own = F.struct(F.lit(None).cast("timestamp").alias("at"), F.col("batch_id").alias("id"))
-    keys = (inputs.lines.select("batch_id", F.upper(trim_ws(F.col(key))).alias("key")).distinct()
-            .join(inputs.arrival, "batch_id", "left").withColumn("arrival", F.coalesce("arrival", own)))
-    since = keys.join(changed, "batch_id", "left_semi").groupBy("key").agg(F.min("arrival").alias("since"))
-    return (keys.join(loaded, "batch_id", "left_semi").join(since, "key")
+    arrived = lambda frame: frame.join(arrival, "batch_id", "left").withColumn("arrival", F.coalesce("arrival", own))
+    since = (arrived(lines.select("batch_id", F.upper(trim_ws(F.col(key))).alias(key)))
+             .groupBy(key).agg(F.min("arrival").alias("since")))
+    return (arrived(stored.select("batch_id", key)).join(since, key)
             .where(F.col("arrival") > F.col("since")).select("batch_id").distinct())
 
 
-def reload(spark: SparkSession, store: OrderStore, inputs: ol.LoadInputs, changed: DataFrame,
-           today: date = ol.TODAY) -> None:
-    """Load the ``changed`` batches, and again every batch that they affect, as one run.
+def with_stored(store: OrderStore, inputs: ol.LoadInputs, batches: DataFrame, key: str) -> ol.LoadInputs:
+    """``inputs`` whose history also holds what the store has from all but these ``batches``."""
+    stored = store.orders()
+    if stored is None:
+        return inputs
+    others = stored.join(batches, "batch_id", "left_anti").select(key, "batch_id")
+    return replace(inputs, history=inputs.history.select(key, "batch_id").union(others))
+
+
+def reload(store: OrderStore, inputs: ol.LoadInputs, changed: DataFrame, today: date = ol.TODAY, profile: DatasetProfile | None = None) -> None:
+    """Load the ``changed`` batches, and again every batch that they overtake, as one run.
 
     Only these batches are cleaned. The orders that the store holds from all others count as
     stored, like the history, so an order id is never stored twice, in whatever order batches
     or their lines are delivered."""
-    profile = load_profile()
+    profile = profile or load_profile()
     changed = materialize(changed)
     if changed.isEmpty():
         return
-    stored = store.orders()
-    if stored is not None:
-        loaded = store.published().join(changed, "batch_id", "left_anti")
-        changed = materialize(changed.union(_affected(inputs, changed, loaded, profile.key)).distinct())
-        others = stored.join(changed, "batch_id", "left_anti").select(profile.key, "batch_id")
-        inputs = replace(inputs, history=inputs.history.select(profile.key, "batch_id").union(others))
-    inputs = replace(inputs, lines=inputs.lines.join(changed, "batch_id", "left_semi"))
-    write_run(spark, store, ol.bucketed_lines(inputs, profile, today), changed, profile, uuid.uuid4().hex)
+    if store.orders() is not None:
+        new = inputs.lines.join(changed, "batch_id", "left_semi")
+        changed = materialize(changed.union(overtaken(store, new, inputs.arrival, profile.key)).distinct())
+    inputs = replace(with_stored(store, inputs, changed, profile.key), lines=inputs.lines.join(changed, "batch_id", "left_semi"))
+    write_run(store, inputs, changed, profile, today)
 
 
 def read_rejected_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -256,23 +262,24 @@ def read_rejected_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def load_batches(spark: SparkSession, folder: str, store_root: str,
                  batch_ids: list[int] | None = None, today: date = ol.TODAY,
-                 inputs: ol.LoadInputs | None = None) -> DataFrame:
+                 inputs: ol.LoadInputs | None = None, profile: DatasetProfile | None = None) -> DataFrame:
     """Load every batch of order rows (or only ``batch_ids``) that is not COMPLETED or has
     gained lines since, judged in arrival order against the stored history and earlier batches.
     Idempotent: a second run over the same lines writes nothing. Returns the ledger's accounting
-    of every batch present in the order rows."""
+    of every batch present in the order rows.
+
+    ``profile`` says what the lines hold (by default, orders). Each profile needs a store of its own."""
     store = OrderStore(spark, store_root)
-    inputs = inputs or ol.order_inputs(spark, folder)
+    inputs = inputs or ol.order_inputs(spark, folder, profile)
     changed = _changed(spark, folder, store, inputs.lines)
     if batch_ids is not None:
         changed = changed.where(F.col("batch_id").isin(batch_ids))
-    reload(spark, store, inputs, changed, today)
+    reload(store, inputs, changed, today, profile)
     return accounting_of(spark, store, inputs.lines.select("batch_id").distinct())
 
 
 def accounting_of(spark: SparkSession, store: OrderStore, batches: DataFrame) -> DataFrame:
-    cur = store.current().where(F.col("status") == "COMPLETED").select(*STATS_COLUMNS)
-    return cur.join(batches, "batch_id", "left_semi")
+    return store.completed().select(*STATS_COLUMNS).join(batches, "batch_id", "left_semi")
 
 
 def retry_batches(spark: SparkSession, folder: str, store_root: str,
@@ -291,7 +298,7 @@ def retry_batches(spark: SparkSession, folder: str, store_root: str,
     inputs = ol.order_inputs(spark, folder)
     todo = materialize(failed.join(inputs.lines, "batch_id", "left_semi"))
     store.append_ledger(_entries(todo, None, "QUEUED", "queued", event_id=0, message="retry"))
-    reload(spark, store, inputs, todo)
+    reload(store, inputs, todo)
     return accounting_of(spark, store, todo)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from datetime import date
 from decimal import Decimal
 from functools import cache, cached_property
@@ -37,6 +37,8 @@ class ColumnRule:
     another column has one of the ``expected_when`` values, a missing one counts as an issue."""
 
     type: ClassVar[str]
+    spark_type: ClassVar[str]
+    unreadable: ClassVar[str] = "cannot be read"
     # options of some kinds of columns, as if not given for the others
     case: ClassVar[str | None] = None
     allowed: ClassVar[tuple[str, ...]] = ()
@@ -53,6 +55,7 @@ class ColumnRule:
 @dataclass(frozen=True, kw_only=True)
 class TextRule(ColumnRule):
     type = "string"
+    spark_type = "string"
     case: str | None = _option(str)
     allowed: tuple[str, ...] = _option(tuple, ())
     synonyms: tuple[tuple[str, str], ...] = _option(lambda pairs: tuple(pairs.items()), ())
@@ -63,6 +66,8 @@ class TextRule(ColumnRule):
 @dataclass(frozen=True, kw_only=True)
 class DecimalRule(ColumnRule):
     type = "decimal"
+    spark_type = "decimal(12,2)"
+    unreadable = "is not a number"
     min: Decimal | None = _option(lambda bound: Decimal(str(bound)))
     max: Decimal | None = _option(lambda bound: Decimal(str(bound)))
 
@@ -70,11 +75,15 @@ class DecimalRule(ColumnRule):
 @dataclass(frozen=True, kw_only=True)
 class IntegerRule(DecimalRule):
     type = "integer"
+    spark_type = "int"
+    unreadable = "is not a whole number"
 
 
 @dataclass(frozen=True, kw_only=True)
 class DateRule(ColumnRule):
     type = "date"
+    spark_type = "date"
+    unreadable = "is not a valid date"
     min: date | None = _option(date.fromisoformat)
     formats: tuple[str, ...] = _option(tuple, ("%Y-%m-%d",))
     not_future: bool = _option(bool, False)
@@ -122,6 +131,11 @@ class DatasetProfile:
     def role(self, part: str) -> str:
         return self.roles[part]
 
+    def only(self, *names: str) -> DatasetProfile:
+        """The rules of some columns, each on its own: for jobs that clean nothing else."""
+        rules = tuple(replace(self.rules[name], expected_when=None) for name in names)
+        return DatasetProfile(self.name, names[0], rules, {part: name for part, name in self.roles.items() if name in names}, self.sla_days)
+
 
 @cache
 def load_profile(source: str = "operations_orders") -> DatasetProfile:

@@ -3,6 +3,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,13 @@ def materialize(df):
     from the checkpoint rather than from the sources."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df, path: str | None = None):
+    """Write df as Parquet and continue from the files, by default in a new working folder.
+
+    As with :func:`materialize`, what follows starts from the written copy. Here later plans read
+    only the columns that they need, and the planner knows the size of what it may broadcast."""
+    path = path or f"{work_root(df.sparkSession)}/dropwise/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

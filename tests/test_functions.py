@@ -43,6 +43,12 @@ def test_round_half_even_exact(spark, text, expected):
     assert got == expected == round(float(text), 2)
 
 
+def test_prices_round_their_product(spark):
+    texts = {"2.675": "2.68", "2.665": "2.66", "1.005": "1.00", "0.125": "0.12", "1000000": "1000000.00", "0.01": "0.01"}
+    got = _one(spark, list(texts), lambda c: N.rounded_amount(c.cast("double")).cast("string"))
+    assert got == list(texts.values())
+
+
 def test_dates(spark):
     fmts = ["%Y-%m-%d", "%d/%m/%Y", "%d-%b-%Y"]
     vals = ["2026-3-5", "05/03/2026", "15-sep-2026", "31/02/2026", "05/03/26", "15-Sept-2026",

@@ -61,22 +61,38 @@ def test_retry_resume_and_reset_work_on_the_load_store(spark, small, scratch):
     assert entry["status"] == "QUEUED" and entry["total_rows"] is None
 
 
+def _failing(inputs):
+    """Inputs whose lines cannot be read (made-up failure)."""
+    broken = F.when(F.col("row_no") > 0, F.raise_error(F.lit("storage read failed " + "x" * 3000))).otherwise(F.col("city"))
+    return replace(inputs, lines=inputs.lines.withColumn("city", broken))
+
+
 def test_failed_run_is_recorded_and_invisible(spark, small, scratch):
-    profile = load_profile()
-    bucketed = ol.bucketed_lines(ol.order_inputs(spark, small), profile)
-    # A run whose staging fails: one column raises when computed (made-up failure).
-    broken = bucketed.withColumn("bucket", F.when(F.col("row_no") > 0, F.raise_error(
-        F.lit("storage write failed " + "x" * 3000))).otherwise(F.col("bucket")))
-    st = S.OrderStore(spark, scratch)
-    b = bucketed.select("batch_id").first()[0]
+    inputs, st = ol.order_inputs(spark, small), S.OrderStore(spark, scratch)
+    b = inputs.lines.first()["batch_id"]
     with pytest.raises(Exception):
-        S.write_run(spark, st, broken, spark.createDataFrame([(b,)], "batch_id BIGINT"), profile, "run-broken")
+        S.write_run(st, _failing(inputs), spark.createDataFrame([(b,)], "batch_id BIGINT"), load_profile())
     cur = st.current().where(F.col("batch_id") == b).first()
     assert cur["status"] == "FAILED" and cur["stage"] == "validating"
-    assert "storage write failed" in cur["message"] and "x" * 3000 in cur["message"]
+    assert "storage read failed" in cur["message"] and "x" * 3000 in cur["message"]
     assert st.orders() is None or st.orders().where(F.col("batch_id") == b).count() == 0
 
 
+def test_orders_stay_visible_while_their_batch_is_loaded_again(spark, small, scratch):
+    S.load_batches(spark, small, scratch)
+    store, inputs = S.OrderStore(spark, scratch), ol.order_inputs(spark, small)
+    before, batches = _contents(store), store.published().select("batch_id")
+    store.append_ledger(S._entries(batches, "r-cut-off", "PROCESSING", "validating"))
+    assert _contents(store) == before
+    with pytest.raises(Exception):
+        S.reload(store, _failing(inputs), batches)
+    assert _contents(store) == before
+    S.reload(store, inputs, batches)
+    assert _contents(store) == before
+    stages = {r["stage"] for r in store.ledger().where("status = 'PROCESSING'").select("stage").distinct().collect()}
+    assert stages == {"validating", "storing", "loading"}
+
+
 def _accounts(frame):
     return {r["batch_id"]: r.asDict() for r in frame.collect()}
 
