@@ -35,9 +35,10 @@ def _avg_half_up(total: Column, n: Column, places: int = 2) -> Column:
     return F.when(n > 0, F.round(q, places).cast("double"))
 
 
-def kpis_of(orders: DataFrame) -> DataFrame:
+def kpi_totals() -> list[Column]:
+    """The sums and counts that the headline figures of a group of orders are made of."""
     s = F.col("status")
-    agg = orders.agg(
+    return [
         F.count(F.lit(1)).alias("orders"), _money_sum().alias("revenue"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.count_if(s == "Delivered").alias("delivered"),
@@ -45,14 +46,22 @@ def kpis_of(orders: DataFrame) -> DataFrame:
         F.sum(F.when(s.isin(*COMPLETE_STATUSES), F.col("delivery_days"))).alias("days_sum"),
         F.count(F.when(s.isin(*COMPLETE_STATUSES), F.col("delivery_days"))).alias("days_n"),
         F.count_if(F.col("sla_breached")).alias("breached"),
-        F.count("sla_breached").alias("measured"))
-    return agg.select(
+        F.count("sla_breached").alias("measured")]
+
+
+def kpi_columns() -> list[str | Column]:
+    """The headline figures, from :func:`kpi_totals`."""
+    return [
         "orders", "revenue", "units",
         F.coalesce(_avg_half_up(F.col("revenue"), F.col("orders")), F.lit(0.0)).alias("avg_order_value"),
         pct_half_up(F.col("delivered"), F.col("orders")).alias("delivered_pct"),
         pct_half_up(F.col("cancel_return"), F.col("orders")).alias("cancel_return_pct"),
         _avg_half_up(F.col("days_sum"), F.col("days_n")).alias("avg_delivery_days"),
-        pct_half_up(F.col("breached"), F.col("measured"), zero=None).alias("sla_breach_pct"))
+        pct_half_up(F.col("breached"), F.col("measured"), zero=None).alias("sla_breach_pct")]
+
+
+def kpis_of(orders: DataFrame) -> DataFrame:
+    return orders.agg(*kpi_totals()).select(*kpi_columns())
 
 
 def kpis(spark: SparkSession, folder: str, filters: RecordFilters | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ the batch load, so all files are judged in one job."""
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from dropwise.functions.numbers import pct_half_up
 from dropwise.functions.text import safe_file_name
 from dropwise.operators import accounting
+from dropwise.operators.dedupe import with_buckets
 from dropwise.plans import insights as I
 from dropwise.plans import order_load as ol
 from dropwise.plans import store as S
 from dropwise.profile import DatasetProfile, load_profile
 from dropwise.sources import csv_files as cf
-from dropwise.session import materialize, store_root_for
+from dropwise.session import materialize, stage, store_root_for
 from dropwise.sources import tables
 
 
@@ -150,6 +151,30 @@ def safe_file_names(spark: SparkSession, folder: str) -> DataFrame:
     return f.unionByName(b).select("source", "id", safe_file_name(F.col("file_name")).alias("safe_name"))
 
 
+@dataclass
+class ScreenedFiles:
+    status: DataFrame       # per file: completed, or failed with its error_code
+    accepted: DataFrame     # files that passed all checks: file_id, received_at, fingerprint
+    records: DataFrame      # raw records of completed files (batch_id = file_id, row_no = line)
+    malformed: DataFrame    # malformed lines of completed files
+
+
+def screen_files(files: DataFrame, profile: DatasetProfile, earlier: DataFrame | None = None) -> ScreenedFiles:
+    """Check and parse uploaded files. One whose bytes equal those of a file that was received before it,
+    among ``files`` or the accepted ones of ``earlier`` loads, fails as a duplicate upload."""
+    p = parse_files(files, profile)
+    accepted = stage(p.facts.join(accepted_ids(p), "file_id", "left_semi").select("file_id", "received_at", "fingerprint"))
+    known = accepted if earlier is None else accepted.unionByName(earlier)
+    first = known.groupBy("fingerprint").agg(F.min_by("file_id", F.struct("received_at", "file_id")).alias("first"))
+    repeated = accepted.join(first, "fingerprint").where("file_id != first").select("file_id", F.lit("duplicate_upload").alias("repeated"))
+    status = stage(p.screening.join(repeated, "file_id", "left").withColumn("error_code", F.coalesce("error_code", "repeated"))
+                   .select("file_id", F.when(F.col("error_code").isNull(), "completed").otherwise("failed").alias("status"), "error_code"))
+    completed = status.where("status = 'completed'").select("file_id")
+    records = stage(records_of(p, profile).join(completed, "file_id", "left_semi")
+                    .select(F.col("file_id").alias("batch_id"), F.col("line").alias("row_no"), *profile.column_names))
+    return ScreenedFiles(status, accepted, records, stage(malformed_of(p).join(completed, "file_id", "left_semi")))
+
+
 @dataclass
 class IngestResult:
     status: DataFrame       # per file: status, error_code and accounting
@@ -163,33 +188,21 @@ def ingest(spark: SparkSession, folder: str) -> IngestResult:
 
 
 def ingest_files(spark: SparkSession, folder: str, drop: DataFrame) -> IngestResult:
-    """Ingest the given upload rows; ``folder`` supplies the stored history."""
+    """Ingest the given upload rows without a store; ``folder`` supplies the stored history."""
     profile = load_profile()
-    p = parse_files(drop, profile)
-    dup = duplicate_files_of(p).select("file_id", F.lit(True).alias("dup"))
-    files = (p.screening.join(dup, "file_id", "left")
-             .withColumn("error_code", F.coalesce(
-                 "error_code", F.when(F.col("dup"), F.lit("duplicate_upload"))))
-             .withColumn("status", F.when(F.col("error_code").isNotNull(), "failed")
-                         .otherwise("completed"))
-             .select("file_id", "status", "error_code"))
-    completed = files.where(F.col("status") == "completed").select("file_id")
-    files = materialize(files)
-    recs = materialize(records_of(p, profile).join(completed, "file_id", "left_semi").select(
-        F.col("file_id").alias("batch_id"), F.col("line").alias("row_no"), *profile.column_names))
-    mal = materialize(malformed_of(p).join(completed, "file_id", "left_semi"))
-    arrival = tables.arrival_order(drop.select("file_id", "received_at"), "file_id")
-    inputs = ol.LoadInputs(lines=recs, arrival=arrival,
+    files = screen_files(drop, profile)
+    inputs = ol.LoadInputs(lines=files.records, arrival=tables.arrival_order(drop.select("file_id", "received_at"), "file_id"),
                            history=tables.loaded_orders(spark, folder).select("order_id", "batch_id"))
-    bucketed = ol.bucketed_lines(inputs, profile)
-    summary = accounting.batch_summary(bucketed, profile)
-    mal_n = mal.groupBy(F.col("file_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("n"))
+    lines, duplicates = ol.judged_lines(inputs, profile)
+    summary = accounting.batch_summary(lines, profile, duplicates)
+    mal_n = files.malformed.groupBy(F.col("file_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("n"))
     stats = accounting.batch_stats(summary, mal_n).withColumnRenamed("batch_id", "file_id")
-    status = files.join(stats, "file_id", "left").select(
-        "file_id", "status", "error_code", "total_rows", "valid_rows", "invalid_rows",
-        "duplicate_rows", "success_rate", "quality_score")
+    status = files.status.join(stats, "file_id", "left").select(*STATUS_COLUMNS)
     issues = accounting.issue_counts(summary, mal_n).withColumnRenamed("batch_id", "file_id")
-    return IngestResult(status, bucketed, mal, issues)
+    return IngestResult(status, with_buckets(lines, duplicates), files.malformed, issues)
+
+
+STATUS_COLUMNS = ["file_id", "status", "error_code", *S.STATS_COLUMNS[1:]]
 
 
 def csv_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,51 +284,69 @@ def malformed_rejects(mal: DataFrame) -> DataFrame:
                       F.map_from_arrays(keys, F.col("fields")).alias("raw_data"))
 
 
-def load_files(spark: SparkSession, folder: str, store_root: str,
-               drop: DataFrame | None = None) -> DataFrame:
-    """Ingest uploads into a store (same layout as the order store, batch = file): raw
-    bytes of accepted files kept unchanged, clean orders, rejected rows (malformed lines
-    included), issue counts, and a ledger entry per file - COMPLETED with its counts, or
-    FAILED with its error code. Files are judged in the order they were received, whichever was
-    delivered first: besides new files, stored ones are written again when a new one takes over
-    some of their orders. Returns every file's status and accounting."""
-
-    profile = load_profile()
+def load_files(spark: SparkSession, folder: str, store_root: str, drop: DataFrame | None = None) -> DataFrame:
+    """Load uploaded files into a store of their own (see :func:`load_uploads`); every file's status and
+    accounting."""
     drop = drop if drop is not None else tables.drop_files(spark, folder)
-    result = ingest_files(spark, folder, drop)
+    inputs = ol.LoadInputs(lines=tables.order_rows(spark, folder).limit(0), arrival=tables.arrival_order(drop.select("file_id", "received_at"), "file_id"),
+                           history=tables.loaded_orders(spark, folder).select("order_id", "batch_id"))
     store = S.OrderStore(spark, store_root)
-    clean = ol.clean_orders_of(result.bucketed, profile)
-    seen = store.ledger().select(F.col("batch_id").alias("file_id")).distinct()
-    todo = result.status.join(seen, "file_id", "left_anti").select("file_id")
-    stored = store.orders()
-    if stored is not None:
-        key = ["batch_id", profile.key]
-        before, after = stored.select(*key), clean.select(*key)
-        moved = before.join(after, key, "left_anti").union(after.join(before, key, "left_anti"))
-        todo = todo.union(moved.select("batch_id")).distinct()
-    todo = materialize(result.status.join(todo, "file_id", "left_semi"))
-    if todo.isEmpty():
-        return result.status
-    run_id = uuid.uuid4().hex
-    ids = todo.select(F.col("file_id").alias("batch_id"))
-
-    def append(df: DataFrame, name: str) -> None:
-        (df.join(ids, "batch_id", "left_semi").withColumn("run_id", F.lit(run_id)).hint("rebalance", "batch_id")
-         .write.mode("append").partitionBy("batch_id", "run_id").parquet(store.path(name)))
-
-    done = F.col("status") == "completed"
-    drop.join(todo.where(done), "file_id", "left_semi").write.parquet(store.path(f"raw/run_id={run_id}"))
-    append(clean, "orders")
-    append(ol.rejected_rows_of(result.bucketed, profile).unionByName(malformed_rejects(result.malformed)), "rejected")
-    append(result.issues.withColumnRenamed("file_id", "batch_id"), "issues")
-    store.append_ledger(todo.select(
-        F.col("file_id").alias("batch_id"), F.when(done, run_id).alias("run_id"),
-        F.when(done, "COMPLETED").otherwise("FAILED").alias("status"),
-        F.when(done, "completed").otherwise("validating").alias("stage"),
-        F.lit(S._now()).alias("event_at"), F.lit(1).cast("bigint").alias("event_id"),
-        F.col("error_code").alias("message"),
-        *(F.when(done, F.col(c)).alias(c) for c in S.STATS_COLUMNS if c != "batch_id")))
-    return result.status
+    load_uploads(store, inputs, drop)
+    return upload_status(store).join(drop.select("file_id"), "file_id", "left_semi")
+
+
+def load_uploads(store: S.OrderStore, inputs: ol.LoadInputs, files: DataFrame, changed: DataFrame | None = None) -> None:
+    """Load new ``files`` and the ``changed`` batches among ``inputs.lines`` into one store, as one run.
+
+    Files and batches share one range of ids and one arrival order. Only new files are parsed. Uploads
+    are judged in the order they were received, whichever was delivered first: stored ones are loaded
+    again when a new one takes over some of their orders, and a stored file is refused when the same
+    bytes turn out to have been received before. Bytes of accepted files are kept; refused files get a
+    FAILED entry with their error code."""
+    spark, profile = store.spark, load_profile()
+    finished = store.current().where("status = 'COMPLETED' or (status = 'FAILED' and run_id is null)")
+    new = files.join(finished.select(F.col("batch_id").alias("file_id")), "file_id", "left_anti")
+    waiting = materialize(new.select("file_id"))
+    changed = materialize(changed) if changed is not None else waiting.select(F.col("file_id").alias("batch_id")).limit(0)
+    if waiting.isEmpty() and changed.isEmpty():
+        return
+    earlier = store.accepted_files()
+    if earlier is not None:
+        earlier = stage(earlier.join(waiting, "file_id", "left_anti"))
+    found = screen_files(new, profile, earlier)
+    new.join(found.accepted.select("file_id", "fingerprint"), "file_id").write.parquet(store.path(f"raw/run_id=r{uuid.uuid4().hex}"))
+
+    failed = found.status.where("status = 'failed'").select(F.col("file_id").alias("batch_id"), "error_code")
+    displaced = failed.select("batch_id").limit(0)
+    if earlier is not None:
+        place = F.struct("received_at", "file_id")
+        first = found.accepted.groupBy("fingerprint").agg(F.min(place).alias("first"))
+        displaced = materialize(earlier.join(first, "fingerprint").where(place > F.col("first")).select(F.col("file_id").alias("batch_id")))
+    refused = S.refusals(failed, displaced)
+
+    lines = inputs.lines.join(changed, "batch_id", "left_semi").unionByName(found.records)
+    batches = changed.union(found.status.where("status = 'completed'").select("file_id"))
+    again = materialize(S.overtaken(store, lines, inputs.arrival, profile.key).join(batches.union(displaced), "batch_id", "left_anti"))
+    malformed = found.malformed
+    if not again.isEmpty():
+        more = screen_files(files.join(again.select(F.col("batch_id").alias("file_id")), "file_id", "left_semi"), profile)
+        lines = lines.unionByName(inputs.lines.join(again, "batch_id", "left_semi")).unionByName(more.records)
+        malformed = malformed.unionByName(more.malformed)
+    batches = materialize(batches.union(again))
+    if batches.isEmpty():
+        store.append_ledger(refused)
+        return
+    inputs = S.with_stored(store, inputs, batches.union(displaced), profile.key)
+    S.write_run(store, replace(inputs, lines=lines), batches, profile, malformed=malformed_rejects(malformed), refused=refused)
+
+
+def upload_status(store: S.OrderStore) -> DataFrame:
+    """Status, error code and accounting of every upload that the store has finished with."""
+    done = store.completed().select(F.col("batch_id").alias("file_id"), F.lit("completed").alias("status"),
+                                    F.lit(None).cast("string").alias("error_code"), *S.STATS_COLUMNS[1:])
+    failed = store.current().where("status = 'FAILED' and run_id is null")
+    return done.unionByName(failed.select(F.col("batch_id").alias("file_id"), F.lit("failed").alias("status"),
+                                          F.col("message").alias("error_code"), *S.STATS_COLUMNS[1:]))
 
 
 def csv_file_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:

@@ -93,6 +93,12 @@ class OrderStore:
         data = self.spark.read.parquet(self.path(name))
         return data.join(self.published(), ["batch_id", "run_id"], "left_semi")
 
+    def accepted_files(self) -> DataFrame | None:
+        """The uploaded files whose bytes the store keeps: file_id, received_at, fingerprint."""
+        if not self._exists("raw"):
+            return None
+        return self.spark.read.parquet(self.path("raw")).select("file_id", "received_at", "fingerprint").distinct()
+
     def orders(self) -> DataFrame | None:
         """Visible clean orders (published runs only)."""
         return self._visible("orders")
@@ -121,6 +127,14 @@ def _entries(batches: DataFrame, run_id: str | None, status: str, stage: str, ev
                                  for c in STATS_COLUMNS if c != "batch_id"))
 
 
+def refusals(failed: DataFrame, displaced: DataFrame) -> DataFrame:
+    """Ledger entries of files that are refused: ``failed`` (batch_id, error_code), and ``displaced``
+    (batch_id), which were loaded before and are hidden first."""
+    failed = failed.union(displaced.select("batch_id", F.lit("duplicate_upload")))
+    entries = _entries(failed, None, "FAILED", "validating").drop("message").join(failed.withColumnRenamed("error_code", "message"), "batch_id")
+    return _entries(displaced, None, "QUEUED", "reset", event_id=0).unionByName(entries)
+
+
 def batch_states(spark: SparkSession, folder: str, store: OrderStore) -> DataFrame:
     """(batch_id, status) combining the input status log with this store's ledger; the
     store's own entries come after every logged event."""
@@ -132,12 +146,13 @@ def batch_states(spark: SparkSession, folder: str, store: OrderStore) -> DataFra
 
 
 def write_run(store: OrderStore, inputs: ol.LoadInputs, batches: DataFrame, profile: DatasetProfile, today: date = ol.TODAY,
-              malformed: DataFrame | None = None) -> str:
+              malformed: DataFrame | None = None, refused: DataFrame | None = None) -> str:
     """Clean and judge the lines of ``inputs``, which are those of ``batches`` (batch_id), write every
     output and publish all of them with one ledger write. Returns the run's id.
 
-    ``malformed`` holds lines that could not be read, as rejected rows; they count as invalid. A failure
-    records FAILED entries (with the stage and the error) and is raised again."""
+    ``malformed`` holds lines that could not be read, as rejected rows; they count as invalid. ``refused``
+    holds ledger entries to be published together with the run. A failure records FAILED entries (with
+    the stage and the error) and is raised again."""
     run_id, stage = f"r{uuid.uuid4().hex}", "reading"
 
     def enter(name: str) -> None:
@@ -165,7 +180,8 @@ def write_run(store: OrderStore, inputs: ol.LoadInputs, batches: DataFrame, prof
         write_clean_csv(clean, store.path(f"processed/run_id={run_id}"))
         write_rejected_csv(rejected, profile, store.path(f"rejected_csv/run_id={run_id}"))
         enter("loading")
-        store.append_ledger(_entries(batches, run_id, "COMPLETED", "completed", stats=accounting.batch_stats(summary, unread)))
+        entries = _entries(batches, run_id, "COMPLETED", "completed", stats=accounting.batch_stats(summary, unread))
+        store.append_ledger(entries if refused is None else entries.unionByName(refused))
     except Exception as exc:
         store.append_ledger(_entries(batches, run_id, "FAILED", stage, message=str(exc)))
         raise
@@ -206,11 +222,14 @@ def write_rejected_csv(rejected: DataFrame, profile: DatasetProfile, path: str)
      .write.mode("overwrite").partitionBy("batch_id").options(**CSV_QUOTING).option("nullValue", NULL_TEXT).csv(path))
 
 
-def _changed(spark: SparkSession, folder: str, store: OrderStore, lines: DataFrame) -> DataFrame:
-    """Batches among ``lines`` that are not loaded yet or have gained lines since they were."""
+def changed_batches(spark: SparkSession, folder: str, store: OrderStore, lines: DataFrame, logged: bool = True) -> DataFrame:
+    """Batches among ``lines`` that are not loaded yet or have gained lines since they were.
+
+    The status log of the order uploads counts as well, unless ``logged`` is false."""
     counts = lines.select("batch_id", "row_no").distinct().groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
     loaded = store.completed().select("batch_id", "total_rows")
-    known = counts.join(batch_states(spark, folder, store), "batch_id", "left").join(loaded, "batch_id", "left")
+    states = batch_states(spark, folder, store) if logged else store.current().select("batch_id", "status")
+    known = counts.join(states, "batch_id", "left").join(loaded, "batch_id", "left")
     unfinished = F.coalesce(F.col("status"), F.lit("QUEUED")) != "COMPLETED"
     return known.where(unfinished | (F.col("lines") > F.col("total_rows"))).select("batch_id")
 
@@ -268,10 +287,11 @@ def load_batches(spark: SparkSession, folder: str, store_root: str,
     Idempotent: a second run over the same lines writes nothing. Returns the ledger's accounting
     of every batch present in the order rows.
 
-    ``profile`` says what the lines hold (by default, orders). Each profile needs a store of its own."""
+    ``profile`` says what the lines hold (by default, orders). Each profile needs a store of its own, and
+    the status log tells of orders only."""
     store = OrderStore(spark, store_root)
     inputs = inputs or ol.order_inputs(spark, folder, profile)
-    changed = _changed(spark, folder, store, inputs.lines)
+    changed = changed_batches(spark, folder, store, inputs.lines, logged=profile is None)
     if batch_ids is not None:
         changed = changed.where(F.col("batch_id").isin(batch_ids))
     reload(store, inputs, changed, today, profile)

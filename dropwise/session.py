@@ -57,10 +57,10 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def store_root_for(spark: SparkSession, folder: str, name: str = "store") -> str:
+def store_root_for(spark: SparkSession, folder: str, name: str = "store", profile_name: str = "operations_orders") -> str:
     """A store folder under the working root, one per input folder, code version and
     profile (a changed rule set never reads a store written under the old one)."""
-    profile = (Path(dropwise.__file__).parent / "profiles" / "operations_orders.json").read_bytes()
+    profile = (Path(dropwise.__file__).parent / "profiles" / f"{profile_name}.json").read_bytes()
     key = folder.rstrip("/").encode() + dropwise.__version__.encode() + profile
     digest = hashlib.sha1(key).hexdigest()[:12]
     return f"{work_root(spark)}/dropwise/{name}-{digest}"

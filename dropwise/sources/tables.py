@@ -31,6 +31,7 @@ SCHEMAS = {
     "batch_events": BATCH_EVENTS_SCHEMA,
     "batch_manifests": BATCH_MANIFESTS_SCHEMA,
     "drop_files": DROP_FILES_SCHEMA,
+    "resend_files": DROP_FILES_SCHEMA,
     "loaded_orders": ORDERS_SCHEMA,
 }
 ORDER_COLUMNS = [f.split()[0] for f in ORDERS_SCHEMA.split(", ")]
@@ -65,6 +66,11 @@ def drop_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "drop_files")
 
 
+def resend_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded files that send stored orders again."""
+    return read_table(spark, folder, "resend_files")
+
+
 def loaded_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "loaded_orders")
 
