@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,8 @@ WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 SPECIAL = {"<|endoftext|>": 50256}
 """Strings that are one id wherever a text holds them."""
 END_OF_DOCUMENT = 2
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+"""White space that is tokenised apart: the split pattern would track back over each character of it."""
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,25 @@ def load_vocabulary(folder: str | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+def encoder(vocabulary: tiktoken.Encoding) -> Callable[[str], list[int]]:
+    """The ids of a text with this vocabulary, however long its white space is.
+
+    As in the split pattern, a run of white space is one piece, but for its last character where a word follows."""
+    whole = tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=vocabulary._mergeable_ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(SPECIAL), end):
+                end -= 1
+            ids += vocabulary.encode(text[done:run.start()], allowed_special="all") + whole.encode_ordinary(text[run.start():end])
+            done = end
+        return ids + vocabulary.encode(text[done:], allowed_special="all")
+
+    return encode
+
+
 def token_pieces(documents: DataFrame, size: int, vocabulary: str | None = None) -> DataFrame:
     """Tokenise ``documents`` (doc_id, text), end each with id 2 and cut it into pieces.
 
@@ -61,11 +83,11 @@ def token_pieces(documents: DataFrame, size: int, vocabulary: str | None = None)
     Returns doc_id, piece, start, length and ids_crc32 (of the ids as little-endian 32 bits)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_vocabulary(vocabulary)
+        encode = encoder(load_vocabulary(vocabulary))
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
                 edges = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:])):
                     rows.append(row)

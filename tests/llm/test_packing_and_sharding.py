@@ -1,12 +1,13 @@
 """Packing and sharding keep every row, fill gaplessly and respect their limits."""
 import os
+import re
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from dropwise.llm import sharding
+from dropwise.llm import packing, sharding
 from dropwise.llm.packing import Capacity, best_fit, pack_documents
 
 
@@ -35,6 +36,16 @@ def test_piece_that_fits_nowhere():
         best_fit({50: 1}, Capacity(tokens=100, attention=2_000))
 
 
+def test_long_white_space_is_tokenised_like_short_one(monkeypatch):
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.encoder(packing.load_vocabulary())
+    assert len(encode("a" + " " * 2_000_000 + "b" + "\n" * 2_000_000)) > 2
+    monkeypatch.setattr(packing, "LONG_SPACE", re.compile(packing.LONG_SPACE.pattern.replace("100000", "3")))
+    for space in (" " * 50, "\n" * 7, " \t\n\xa0\u3000" * 9, "\n\n "):
+        for text in (f"a{space}b", f"{space}b", f"a{space}", space, f"a.{space}<|endoftext|>{space}1{space}漢", f"{space}'s{space}\x1fx"):
+            assert encode(text) == vocabulary.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_documents_are_whole(spark, documents, no_documents):
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack_documents(documents.select("*", documents.n_words.alias("length")), Capacity(tokens=256, attention=256**2)).collect()
