@@ -27,6 +27,9 @@ SHARD_BYTES = 4 << 20
 BENCHMARK_WORDS = 4_000_000
 """Benchmark words that tasks hold at once; a larger benchmark is searched in several parts."""
 
+PLACES = 1 << 21
+"""Places in a shard that are looked at together."""
+
 CLASSES = byte_classes(LETTERS_AND_DIGITS, lower=True)
 MATCHES = "array<struct<item_id:string,item_word:int,doc_word:int,n_words:int>>"
 
@@ -64,6 +67,34 @@ def _parts(benchmark: DataFrame, most_words: int) -> Iterator[Items]:
         yield _items(rows)
 
 
+def _beginnings(words: np.ndarray, order: np.ndarray, items: Items, suffix: np.ndarray, low: np.ndarray,
+                high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each suffix is met in order[low:high], unless the match also holds one word earlier.
+
+    Suffixes with one range and one word before them are looked up together, so that a word repeated in
+    a document and in a benchmark text doesn't pair all its places."""
+    inner = items.word[suffix] > 0
+    before = np.where(inner, items.words[suffix - 1], np.uint64(0))
+    by_range = np.lexsort((before, inner, high, low))
+    suffix, low, high, inner, before = (x[by_range] for x in (suffix, low, high, inner, before))
+    same = np.all([x[1:] == x[:-1] for x in (low, high, inner, before)], axis=0)
+    first = np.flatnonzero(np.r_[True, ~same][:len(suffix)])
+    sizes = np.diff(np.r_[first, len(suffix)])
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    reach = np.cumsum(high[first] - low[first])
+    for part in np.split(np.arange(len(first)), np.searchsorted(reach, np.arange(PLACES, reach[-1], PLACES))) if len(first) else []:
+        own = first[part]
+        count = high[own] - low[own]
+        group = np.repeat(part, count)
+        place = order[np.repeat(low[own] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        begins = ~inner[first[group]] | (place == 0) | (words[place - 1] != before[first[group]])
+        group, place = group[begins], place[begins]
+        times = sizes[group]
+        member = np.repeat(first[group] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        found.append((suffix[member], np.repeat(place, times)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _search(block: Block, items: Items, window: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
     """Words of each row of a shard, and its matches: row, item, item_word, doc_word, n_words."""
     found = find_words(block, CLASSES)
@@ -77,12 +108,7 @@ def _search(block: Block, items: Items, window: int) -> tuple[np.ndarray, tuple[
     suffix = np.flatnonzero(items.length >= wanted)
     order = suffix_array(words, int(wanted.max(initial=1)))
     _, low, high = match_suffixes(words, order, items.words, suffix, wanted[suffix], wanted[suffix])
-    suffix, low, count = suffix[high > low], low[high > low], (high - low)[high > low]
-    place = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-    suffix = np.repeat(suffix, count)
-    # a match that also holds one word earlier is part of that earlier match
-    inner = (items.word[suffix] > 0) & (place > 0) & (words[place - 1] == items.words[suffix - 1])
-    place, suffix = place[~inner], suffix[~inner]
+    suffix, place = _beginnings(words, order, items, suffix[high > low], low[high > low], high[high > low])
     length = wanted[suffix].copy()
     grows = np.arange(len(place))
     while grows.size:

@@ -38,6 +38,15 @@ def test_matches_equal_brute_force(spark, documents, no_documents):
     assert remove_contaminated(documents, benchmark.limit(0)).count() == len(texts)
 
 
+def test_words_repeated_on_both_sides_are_matched_in_little_memory(spark):
+    # made-up texts of one or two words
+    texts = {1: "no " * 60_000, 2: "yes no " * 20_000, 3: "no " * 12 + "yes"}
+    frame = spark.createDataFrame([*texts.items()], "doc_id INT, text STRING")
+    items = spark.createDataFrame([("a", "no " * 5_000), ("b", "no yes " * 3_000)], "item_id STRING, text STRING")
+    found = {r.doc_id: (r.hit, {m.item_id for m in r.matches}) for r in find_matches(frame, items).withColumn("hit", words_hit("matches")).collect()}
+    assert found == {1: (60_000, {"a"}), 2: (40_000, {"b"}), 3: (0, set())}
+
+
 def _groups(texts, size, percent):
     sets, low = {}, bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
     for i, text in texts.items():
