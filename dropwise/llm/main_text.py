@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -36,6 +37,17 @@ TELLING = re.compile(rf"""(?<![\w-])(?:class|id|role)\s*=\s*["']?(?:[^"'>]*\s)?(
 """A whole name that tells, such as "sidebar" or "cookie-notice". Names like "has-sidebar" describe what is beside the text."""
 FRAMES = frozenset("html body main article".split())
 """Elements that hold the main text whatever they are called, but for articles within articles, which may be comments."""
+_CELL, _ROW, _GROUP = frozenset(("td", "th")), frozenset(("tr",)), frozenset(("thead", "tbody", "tfoot"))
+_LISTS, _TABLE = frozenset(("ul", "ol", "menu")), frozenset(("table",))
+CLOSES = {
+    "li": (frozenset(("li",)), _LISTS), "option": (frozenset(("option",)), frozenset(("select",))),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), frozenset(("dl",)))), **dict.fromkeys(_CELL, (_CELL, _TABLE)),
+    "tr": (_CELL | _ROW, _TABLE), **dict.fromkeys(_GROUP, (_CELL | _ROW | _GROUP, _TABLE)),
+}
+"""Open elements that end where one of this name begins, and the elements within which that holds."""
+ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+                           "hr li main menu nav ol p pre section table ul dt dd td th tr".split())
+_PARAGRAPH, _AROUND_PARAGRAPH = frozenset(("p",)), frozenset("button caption table td th".split())
 LEAST_WORD, MOST_WORD = 0.5, 1.0
 LEAST_TAG, MOST_TAG, MOST_FRAME = 0.05, 0.2, 10.0
 """Bounds of a word's score and of what a tag, or a tag of FRAMES, takes off, whatever was counted.
@@ -52,33 +64,60 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool]]:
 
     The tags of an article itself count as outside."""
     open_tags: list[tuple[str, bool]] = []
-    hidden = articles = 0
+    count: Counter[str] = Counter()
+    hidden = 0
+
+    def close(depth: int) -> None:
+        nonlocal hidden
+        while len(open_tags) > depth:
+            name, hides = open_tags.pop()
+            hidden -= hides
+            count[name] -= 1
+
+    def end_before(names: frozenset[str], around: frozenset[str]) -> None:
+        """End the open elements of these names, as HTML lets them go without an end tag."""
+        if not any(count[name] for name in names):
+            return
+        outermost = None
+        for depth in range(len(open_tags) - 1, -1, -1):
+            if open_tags[depth][0] in around:
+                break
+            if open_tags[depth][0] in names:
+                outermost = depth
+                if len(names) == 1:
+                    break
+        if outermost is not None:
+            close(outermost)
+
     for token in TOKEN.finditer(html):
         raw, closes, tag = token[0], token[2], (token[3] or "").lower()
         if not tag:
             if token[1] is None and (raw[0] != "<" or raw == "<"):
                 if not hidden:
-                    yield "", raw, articles > 0
+                    yield "", raw, count["article"] > 0
             continue
         if closes:
-            if any(name == tag for name, _ in open_tags):
+            if count[tag]:
                 if not hidden:
-                    yield tag, "/", articles > 0 and tag != "article"
-                while open_tags:
-                    name, hides = open_tags.pop()
-                    hidden -= hides
-                    articles -= name == "article"
-                    if name == tag:
-                        break
+                    yield tag, "/", count["article"] > 0 and tag != "article"
+                depth = len(open_tags) - 1
+                while open_tags[depth][0] != tag:
+                    depth -= 1
+                close(depth)
             continue
+        if tag in ENDS_PARAGRAPH:
+            end_before(_PARAGRAPH, _AROUND_PARAGRAPH)
+        if tag in CLOSES:
+            end_before(*CLOSES[tag])
+        articles = count["article"]
         hides = tag in PASSED_OVER or (tag == "header" and not articles) or (
             (tag not in FRAMES or (tag == "article" and articles > 0)) and TELLING.search(token[4]) is not None)
         if tag not in EMPTY:
             open_tags.append((tag, hides))
             hidden += hides
-            articles += tag == "article"
+            count[tag] += 1
         if not hidden:
-            yield tag, "", articles > 0 and tag != "article"
+            yield tag, "", count["article"] > 0 and tag != "article"
 
 
 def tag_counts(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Main text, archives and preference examples on made-up pages and conversations."""
 import base64
 import hashlib
+import time
 
 from dropwise.llm import warc
 from dropwise.llm.main_text import extract, extract_main_text
@@ -42,6 +43,21 @@ def test_names_that_only_mention_a_sidebar_hide_nothing():
     assert extract('<article>Text.<article class="comment">Nice!</article></article>', scores) == "Text."
 
 
+def test_elements_without_an_end_tag_end_where_the_next_begins():
+    scores = {"": 1.0}
+    assert extract('<article><p class="notice">Cookie note<p>First real paragraph.<p>Second one.</article>', scores) == "First real paragraph.\nSecond one."
+    assert extract('<article><ul><li class="share">Share<li>One<ul><li>Inner</ul><li>Two</ul></article>', scores) == "One\nInner\nTwo"
+    assert extract('<article><dl><dt class="ad">Buy<dd>This<dt>That</dl><table><tr><td class="ad">No<td>Yes<tr><th>Head</table>', scores) == "This\nThat\nYes\nHead"
+    assert extract('<article><div class="ad"><p>Buy<p>Now</div>Text<table><tr><td><p>A<td>B</table>', scores) == "Text\nA\nB"
+
+
+def test_long_pages_take_linear_time():
+    started = time.perf_counter()
+    for tags in ("<p>word", "<b>word</i>", "<div>word</p>", "<li>word", "<td>word<p>"):
+        assert extract(f"<article>{tags * 20_000}", {"": 1.0}).count("word") == 20_000
+    assert time.perf_counter() - started < 5
+
+
 def test_best_run_lies_between_costly_tags():
     scores = {"": 1.0, "div": -3.0, "p": -0.1}
     assert extract("<div>a b</div><div><p>c d e f</p><p>g h</p></div><div>i</div>", scores) == "c d e f\ng h"
