@@ -109,6 +109,7 @@ class DatasetProfile:
     columns: tuple[ColumnRule, ...]
     roles: dict[str, str] = field(default_factory=dict, hash=False, compare=False)
     sla_days: int = 0
+    title: str = ""
 
     def __post_init__(self) -> None:
         conditions = [c.expected_when[0] for c in self.columns if c.expected_when]
