@@ -78,17 +78,17 @@ def respellings(prepared: DataFrame, profile: DatasetProfile, columns: list[str]
             .select("batch_id", F.concat_ws(SEP, "column_name", "form").alias("spelling"), "canonical"))
 
 
-def attach_canonical(prepared: DataFrame, respelled: DataFrame, profile: DatasetProfile, columns: list[str]) -> DataFrame:
+def attach_canonical(prepared: DataFrame, respelled: DataFrame | None, profile: DatasetProfile, columns: list[str]) -> DataFrame:
     """Add ``canon_<col>`` for every title-case column: looked up in ``respelled`` for ``columns``,
     else the allowed value or the spelling as it is.
 
     ``respelled`` should be a stored table: the planner then broadcasts it, once for all columns, if
     its files are small enough, and joins by shuffle otherwise."""
-    side = respelled.toDF("cb", "ck", "cc")
     out = prepared
     for c in columns:
+        side = respelled.toDF("cb", "ck", "cc")
         key = F.concat_ws(SEP, F.lit(c), out[f"f_{c}"])
         out = (out.join(side, (out["batch_id"] == side["cb"]) & (key == side["ck"]) & out[f"f_{c}"].isNotNull(), "left")
                .withColumn(f"canon_{c}", F.coalesce("cc", f"f_{c}")).drop("cb", "ck", "cc"))
     listed = {c.name: c for c in profile.columns if c.case == "title" and c.name not in columns}
-    return out.withColumns({f"canon_{n}": F.coalesce(allowed_form(c, F.lower(f"f_{n}")), F.col(f"f_{n}")) for n, c in listed.items()})
+    return out.select("*", *(F.coalesce(allowed_form(c, F.lower(f"f_{n}")), F.col(f"f_{n}")).alias(f"canon_{n}") for n, c in listed.items()))

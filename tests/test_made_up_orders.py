@@ -136,3 +136,10 @@ def test_description_of_the_data_and_report_of_a_load(spark, folder):
     assert {r.batch_id: (r.total_rows, r.success_rate, r.quality_score) for r in report["accounting"].collect()} == {1: (6, 50.0, 16.67), 2: (3, 33.33, 33.33)}
     assert _rows(report["first_rejects"].select("batch_id", "row_number")) == [(1, 3), (2, 2)]
     assert report["first_rejects"].where(F.size("reasons") != 1).isEmpty()
+
+
+def test_numbers_and_dates_are_cleaned_on_their_own(spark, folder):
+    numbers = {(r.batch_id, r.row_no, r.column_name): (r.value, r.type_error) for r in ol.clean_integer(spark, folder).collect()}
+    assert numbers[1, 6, "quantity"] == (None, True) and numbers[2, 4, "delivery_days"] == (9, False) and (1, 5, "delivery_days") not in numbers
+    assert {r.value for r in ol.clean_decimal(spark, folder).collect()} == {Decimal("81.50")}
+    assert {(r.value, r.format_index) for r in ol.clean_date(spark, folder).collect()} == {(date(2026, 2, 17), 0)}
