@@ -8,6 +8,7 @@ gives one nested row for each capture.
 from __future__ import annotations
 
 import gzip
+import io
 import uuid
 from collections.abc import Iterator
 
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from dropwise.llm.frames import read_table, stored
 from dropwise.session import work_root
 
-RECORDS_IN_FILE = 5_000
-BATCH_BYTES = 16 << 20
+FILE_BYTES = 32 << 20
+"""A file is closed once it holds so many compressed bytes."""
+BATCH_ROWS, BATCH_BYTES = 5_000, 16 << 20
 RECORD = ("record_id string, record_type string, target_uri string, date string, concurrent_to string, refers_to string, "
           "payload_digest string, content_length long, http_header string, payload binary")
 END = "\r\n"
@@ -35,17 +37,32 @@ def payload_digest(payload: Column) -> Column:
 
 
 def _record(kind: str | Column, record_id: Column, block: Column, content_type: str, date: str, *more: Column) -> Column:
-    """A whole record but for its last line end, which separates records in the file."""
+    """A whole record with the two line ends after it, as bytes."""
     kind = F.lit(kind) if isinstance(kind, str) else kind
     lines = [F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), kind), F.concat(F.lit("WARC-Record-ID: "), record_id), F.lit(f"WARC-Date: {date}"),
              *more, F.lit(f"Content-Type: {content_type}"), F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))]
-    return F.concat(F.concat_ws(END, *lines), F.lit(END + END), block, F.lit(END))  # null lines are left out
+    return F.concat(F.concat_ws(END, *lines), F.lit(END + END), block, F.lit(END + END)).cast("binary")  # null lines are left out
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole files from lists of records, each record a gzip member of its own."""
+    row = lambda content: pa.RecordBatch.from_pydict({"content": pa.array([bytes(content)], pa.binary())})
+    content = bytearray()
+    for batch in batches:
+        for capture in batch.column(0):
+            for record in capture:
+                content += gzip.compress(record.as_py(), 6, mtime=0)
+            if len(content) >= FILE_BYTES:
+                yield row(content)
+                content = bytearray()
+    if content:
+        yield row(content)
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "2025-01-01T00:00:00Z") -> None:
     """Write ``pages`` (page_id, url, html) as gzipped WARC files into the new folder ``path``.
 
-    Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest
+    Each record is a gzip member of its own, so other readers can start at any of them. Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest
     page_id is stored as response and the others as revisits of it. A null page has an empty
     payload; a null url leaves out the address. Page ids should be unique."""
     named = lambda column: F.concat(F.lit("<urn:capture:"), column.cast("string"), F.lit(">"))
@@ -62,39 +79,45 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     linked = F.concat(F.lit("WARC-Concurrent-To: "), own)
     side = lambda kind: F.concat(F.lit(f"<urn:{kind}:"), F.col("page_id").cast("string"), F.lit(">"))
     path_of = F.regexp_extract("url", r"^[a-zA-Z]+://[^/]*(/[^#]*)", 1)
-    request = F.concat(F.lit("GET "), F.when(path_of == "", "/").otherwise(F.coalesce(path_of, F.lit("/"))), F.lit(f" HTTP/1.1{END}{END}"))
+    host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/?#@]*@)?([^/?#]*)", 1), F.lit(""))
+    request = F.concat(F.lit("GET "), F.when(path_of == "", "/").otherwise(F.coalesce(path_of, F.lit("/"))),
+                       F.lit(f" HTTP/1.1{END}Host: "), host, F.lit(END + END))
     records = F.array(
         _record(F.when(again, "revisit").otherwise("response"), own, F.concat(header, F.when(again, "").otherwise(F.col("html"))),
                 "application/http; msgtype=response", date, address, F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
                 F.when(again, F.concat(F.lit("WARC-Refers-To: "), named(F.col("stored_id")))),
                 F.when(again, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _record("request", side("request"), request, "application/http; msgtype=request", date, address, linked),
-        _record("metadata", side("metadata"), F.lit(f"via: corpus{END}"), "application/warc-fields", date, address, linked))
-    (captures.select(F.explode(records).alias("value")).write.option("lineSep", END)
-     .option("maxRecordsPerFile", RECORDS_IN_FILE).option("compression", "gzip").text(path))
-
-
-def _parse(content: bytes) -> Iterator[tuple]:
-    """The records of one archive file, cut by their stated lengths."""
-    at = 0
-    while (end := content.find(b"\r\n\r\n", at)) >= 0:
-        lines = content[at:end].decode("utf-8", "replace").strip().split(END)
-        fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
+        _record("metadata", side("metadata"), F.lit(f"via: corpus{END}"), "application/warc-fields", date, linked))
+    files = captures.select(records.alias("records")).mapInArrow(_compressed, "content binary")
+    # The text writer ends every row with a fixed string. A gzip member ends with the high byte of its record's length, which
+    # is zero for the short metadata record that ends each file, so the writer adds that byte.
+    (files.select(F.substring("content", F.lit(1), F.octet_length("content") - 1).cast("string").alias("value"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).option("compression", "none").text(path))
+
+
+def _parse(file: io.BufferedIOBase) -> Iterator[tuple]:
+    """The records of one archive file, cut by their stated lengths, one in memory at a time."""
+    while line := file.readline():
+        if not line.strip():
+            continue  # line ends between records
+        fields = {}
+        while line := file.readline().strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name.strip().lower()] = value.strip()
         size = int(fields.get("content-length", 0))
-        block, at = content[end + 4:end + 4 + size], end + 4 + size
-        http, payload = "", block
+        http, payload = "", file.read(size)
         if fields.get("content-type", "").startswith("application/http"):
-            http, _, payload = block.partition(b"\r\n\r\n")
+            http, _, payload = payload.partition(b"\r\n\r\n")
             http = http.decode("utf-8", "replace")
         yield (fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-target-uri"), fields.get("warc-date"),
                fields.get("warc-concurrent-to"), fields.get("warc-refers-to"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
                size, http, payload)
-        at += len(content[at:at + 4]) - len(content[at:at + 4].lstrip(b"\r\n"))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the plain or gzipped WARC files in a folder, a row each. Files are read whole,
-    one after the other, so they should stay well below the memory of an executor."""
+    """All records of the plain or gzipped WARC files in a folder, a row each. Files are
+    loaded whole, but unpacked record by record, so their compressed size should stay well below the memory of an executor."""
     names = [part.split()[0] for part in RECORD.split(", ")]
     schema = pa.schema([(n, {"payload": pa.binary(), "content_length": pa.int64()}.get(n, pa.string())) for n in names])
 
@@ -103,10 +126,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             rows, size = [], 0
             for content in batch.column(0):
                 data = content.as_py()
-                for row in _parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+                file = io.BytesIO(data)
+                for row in _parse(gzip.GzipFile(fileobj=file) if data[:2] == b"\x1f\x8b" else file):
                     rows.append(row)
                     size += len(row[-1])
-                    if size >= BATCH_BYTES or len(rows) >= RECORDS_IN_FILE:
+                    if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
                         yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
@@ -129,16 +153,27 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     return roots.join(others, "capture_id", "full")
 
 
+def captured_payloads(records: DataFrame) -> DataFrame:
+    """Captures with payload_bytes and payload_digest of the bytes that were read; those of a revisit
+    are its response's. ``intact`` tells whether the digest is the one that the archive states.
+
+    All three are null where the archive lacks the response. Payloads themselves are not kept."""
+    read = stored(records.withColumns({"read_bytes": F.octet_length("payload").cast("long"), "read_digest": payload_digest(F.col("payload"))})
+                  .drop("payload"))  # parsed once for all sides of the joins
+    sources = (read.where(F.col("record_type").isin("response", "resource"))
+               .select(F.col("record_id").alias("source_id"), F.col("read_bytes").alias("payload_bytes"), F.col("read_digest").alias("payload_digest")))
+    captures = assemble_captures(read).withColumn("source_id", F.coalesce("response.refers_to", "capture_id"))
+    return (captures.join(sources, "source_id", "left").drop("source_id")
+            .withColumn("intact", F.col("payload_digest") == F.col("response.payload_digest")))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into archives, read them back, and report how each page was stored."""
     path = f"{work_root(spark)}/archives/{uuid.uuid4().hex}"
     write_archives(read_table(spark, folder, "pages", "page_id", "url", "html"), path)
-    records = stored(read_records(spark, path).drop("payload"))  # parsed once for both sides of the join
     number = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).cast("long")
     response = F.col("response")
-    return assemble_captures(records).select(
-        number("capture_id").alias("page_id"),
-        F.regexp_extract(response["http_header"], r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
-        response["payload_digest"].alias("payload_digest"), response["record_type"].alias("record_type"),
-        number(response["refers_to"]).alias("refers_to"), response["target_uri"].alias("url"),
+    return captured_payloads(read_records(spark, path)).select(
+        number("capture_id").alias("page_id"), "payload_bytes", "payload_digest", response["record_type"].alias("record_type"),
+        number(response["refers_to"]).alias("refers_to"), response["target_uri"].alias("url"), "intact",
         F.col("request").isNotNull().alias("has_request"), F.col("metadata").isNotNull().alias("has_metadata"))

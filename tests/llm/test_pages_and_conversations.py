@@ -2,6 +2,10 @@
 import base64
 import hashlib
 import time
+import zlib
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from dropwise.llm import warc
 from dropwise.llm.main_text import extract, extract_main_text
@@ -76,7 +80,34 @@ def test_archives_return_what_was_written(spark, scratch):
         assert (capture.response.record_type, capture.response.refers_to) == (("response", None) if i == last else ("revisit", f"<urn:capture:{last}>"))
         assert capture.response.payload == (payload if i == last else b"") and capture.response.target_uri == url
         assert capture.request.concurrent_to == capture.metadata.concurrent_to == capture.capture_id
-        assert capture.request.http_header.startswith(f"GET /{'' if url is None else i} HTTP")
+        assert capture.request.http_header == f"GET /{'' if url is None else i} HTTP/1.1\r\nHost: {'' if url is None else 'example.org'}"
+
+
+def test_every_record_is_a_gzip_member(spark, scratch):
+    rows = [(i, f"http://example.org/{i}", "word " * i * 1000, "mine") for i in range(1, 8)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING, records STRING").coalesce(2), f"{scratch}/warc")
+    members = []
+    for path in Path(f"{scratch}/warc").glob("part-*"):
+        rest = path.read_bytes()
+        while rest:
+            member = zlib.decompressobj(31)
+            members.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    assert len(members) == 3 * len(rows)
+    assert all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+
+
+def test_payloads_are_measured_as_read(spark, scratch):
+    rows = [(1, "http://example.org/", "same"), (2, None, "same"), (3, "http://example.org/", "other")]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")
+    warc.write_archives(pages, f"{scratch}/warc")
+    damaged = warc.read_records(spark, f"{scratch}/warc").withColumn(
+        "payload", F.when(F.col("record_id") == "<urn:capture:2>", F.lit("sam").cast("binary")).otherwise(F.col("payload")))
+    found = {c.capture_id[13:-1]: (c.payload_bytes, c.intact) for c in warc.captured_payloads(damaged).collect()}
+    assert found == {"1": (3, False), "2": (3, False), "3": (5, True)}
+    warc.write_archives(pages.limit(0), f"{scratch}/empty")
+    assert warc.captured_payloads(warc.read_records(spark, f"{scratch}/empty")).count() == 0
 
 
 def test_records_without_a_response_stay(spark):
