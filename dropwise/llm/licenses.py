@@ -15,11 +15,26 @@ from pyspark.sql import functions as F
 
 from dropwise.llm.frames import read_table
 
+SUBJECT = "(?:this|the) (?:project|software|work|library|package|program|code|repository|module) is (?=(?:licensed|released|distributed) under)"
+POINTER = "(?: please)? see(?: the)?(?: accompanying)?(?: (?:license|licence|copying|md|txt))+(?: file)?(?: for(?: the)?(?: full| more)?(?: license)? (?:details|information|text))?"
+"""What a sentence may begin and end with without saying anything else, in normalised words."""
+
+
+def _plain(sentence: str) -> str:
+    """A sentence as it is looked up: lower-case letters and digits, without its subject and pointers to a file."""
+    words = re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(f"^{SUBJECT}", "", re.sub(f"{POINTER}$", "", words))
+
+
 # sentences of public licence texts and notices, by identifier
 SENTENCES = {
     "apache2_under": "Licensed under the Apache License, Version 2.0.",
     "apache2_head": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache2_comply": "you may not use this file except in compliance with the License.",
+    "apache2_title": "Apache License",
+    "apache2_version": "Version 2.0, January 2004",
+    "apache2_heading": "Apache License Version 2.0, January 2004",
+    "apache2_heading_link": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     "apache2_basis": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
                      "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     "mit_release": "Released under the MIT License.",
@@ -59,6 +74,9 @@ RESERVED = "LicenseRef-all-rights-reserved"
 RULES = [
     ("Apache-2.0", ["apache2_under"]),
     ("Apache-2.0", ["apache2_head", "apache2_comply", "apache2_basis"]),
+    ("Apache-2.0", ["apache2_title,apache2_version"]),
+    ("Apache-2.0", ["apache2_heading"]),
+    ("Apache-2.0", ["apache2_heading_link"]),
     ("MIT", ["mit_release"]),
     ("MIT", ["mit_under"]),
     ("MIT", ["mit_grant", "mit_notice"]),
@@ -101,21 +119,53 @@ for _key, _name, _title, _version in [
                                                f"{_family},{_number}_only")]
     RULES += [(f"{_name}-or-later", [s]) for s in (f"{_id}_under_later", f"{_id}_terms", f"{_family},{_number}_later")]
 
+# what projects call their licence: "licensed under the ..." and "released under the ..."
+TITLES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License", "Apache-2.0 License"],
+    "MIT": ["MIT License", "MIT licence"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause License", "3-Clause BSD License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0 License"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+}
+for _name, _titles in TITLES.items():
+    for _number, _title in enumerate(_titles):
+        _id = f"title_{_plain(_name).replace(' ', '_')}_{_number}"
+        SENTENCES |= {f"{_id}_{_verb}": f"{_verb} under the {_title}." for _verb in ("licensed", "released", "distributed")}
+        RULES += [(_name, [f"{_id}_{_verb}"]) for _verb in ("licensed", "released", "distributed")]
+
+# tags in source files, for every licence above; of two licences to choose from, both are reported
+_names = list(dict.fromkeys(name for name, _ in RULES if name != RESERVED))
+for _name in _names:
+    _id = f"tag_{_plain(_name).replace(' ', '_')}"
+    SENTENCES[_id] = f"SPDX-License-Identifier: {_name}"
+    RULES.append((_name, [_id]))
+for _pair in (("MIT", "Apache-2.0"), ("Apache-2.0", "MIT")):
+    _id = "tag_" + "_or_".join(_plain(n).replace(" ", "_") for n in _pair)
+    SENTENCES[_id] = f"SPDX-License-Identifier: {' OR '.join(_pair)}"
+    RULES += [(_name, [_id]) for _name in _pair]
+for _name, _later in [(n.removesuffix("-only"), n.removesuffix("-only") + "-or-later") for n in _names if n.endswith("-only")]:
+    _id = f"tag_{_plain(_name).replace(' ', '_')}"  # the tags' older form: GPL-2.0 and GPL-2.0+
+    SENTENCES |= {_id: f"SPDX-License-Identifier: {_name}", f"{_id}_plus": f"SPDX-License-Identifier: {_name} plus"}
+    RULES += [(f"{_name}-only", [_id]), (_later, [f"{_id}_plus"])]
+
 CUES = ("licen", "copyright", "software", "redistribution", "reserved")
 """Every known sentence has one of these, so a text without them is not cut up."""
+BREAKS = r"(?:[.;!?]|(?<!SPDX-License-Identifier):)(?=\s|$)"
+"""Where sentences end; a tag and its value are one sentence."""
 IMPLIED = [("BSD-2-Clause", "BSD-3-Clause"), (RESERVED, "BSD-2-Clause"), (RESERVED, "BSD-3-Clause")]
 """A licence whose rule is part of another's text is not reported beside that one."""
 
 
-def _plain(sentence: str) -> str:
-    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
-
-
 def _found(text: Column, breaks: str) -> Column:
     """Identifiers of the known sentences in a text, in order. ``breaks`` ends sentences."""
-    known = {_plain(s): name for name, s in SENTENCES.items()}
+    known = {_plain(s): name for name, s in reversed(SENTENCES.items())}  # of equal sentences, the first names them
     names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    plain = F.regexp_replace(F.lower(F.regexp_replace(text, breaks, "\u0001")), "[^a-z0-9\u0001]+", " ")
+    tagged = F.regexp_replace(text, r"(?<=GPL-\d\.\d)\+", " plus")
+    plain = F.regexp_replace(F.lower(F.regexp_replace(tagged, breaks, "\u0001")), "[^a-z0-9\u0001]+", " ")
+    plain = F.regexp_replace(plain, f"{POINTER} ?(?=\u0001|$)", "")
+    plain = F.regexp_replace(plain, f"(?<=^|\u0001|^ |\u0001 ){SUBJECT}", "")
     sentences = F.transform(F.split(plain, "\u0001"), lambda s: F.trim(s))
     found = F.transform(F.filter(sentences, lambda s: s.isin(*known)), lambda s: names[s])
     return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(found)
@@ -133,10 +183,11 @@ def find_licenses(documents: DataFrame) -> DataFrame:
 
     A sentence ends at . : ; ! or ? before white space. A line may wrap anywhere, or be a sentence
     of its own without a full stop; both readings are searched. ``licenses`` is sorted, without
-    repeats, and empty where no rule matches; so are both columns for null and empty texts."""
+    repeats, and empty where no rule matches; so are both columns for null and empty texts. Texts of
+    any length are searched whole, repeated rows stay, and all other columns are kept."""
     lower = F.lower("text")
     text = F.when(reduce(or_, (F.contains(lower, F.lit(cue)) for cue in CUES)), F.col("text"))
-    wrapped, lines = _found(text, r"[.:;!?](?=\s|$)|\n\s*\n"), _found(text, r"[.:;!?](?=\s|$)|\n")
+    wrapped, lines = _found(text, BREAKS + r"|\n\s*\n"), _found(text, BREAKS + r"|\n")
     both = (documents.withColumn("_wrapped", wrapped).withColumn("_lines", lines)
             .withColumn("licenses", F.array_distinct(F.concat(_stated(F.col("_wrapped")), _stated(F.col("_lines")))))
             .withColumn("license_sentences", F.array_distinct(F.concat("_wrapped", "_lines"))))

@@ -90,3 +90,21 @@ def test_common_notices_are_recognised(spark):
              (SENTENCES["isc_grant"], ["ISC"]), ("This is free and unencumbered software released into the public domain.", ["Unlicense"])]
     frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id BIGINT, text STRING")
     assert {r.doc_id: r.licenses for r in find_licenses(frame).collect()} == {i: found for i, (_, found) in enumerate(texts)}
+
+
+def test_tags_readme_sentences_and_headings_are_recognised(spark):
+    texts = [("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]), ("# SPDX-License-Identifier: GPL-2.0+\n", ["GPL-2.0-or-later"]),
+             ("/* SPDX-License-Identifier: GPL-2.0 */", ["GPL-2.0-only"]), ("SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"]),
+             ("Code.\n\nSPDX-License-Identifier: MIT OR Apache-2.0\n\nMore code.", ["Apache-2.0", "MIT"]),
+             ("SPDX-License-Identifier: Other\nMIT", []),
+             ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+             ("# Tool\nThis project is licensed under the MIT License - see the LICENSE.md file for details.\n", ["MIT"]),
+             ("This software is released under the BSD 3-Clause\nLicense. See LICENSE for details.", ["BSD-3-Clause"]),
+             ("This project is not licensed under the MIT License.", []), ("Please see the license file for details.", []),
+             ("                                 Apache License\n                           Version 2.0, January 2004\n"
+              "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS", ["Apache-2.0"]),
+             ("some words of a very long text " * 100_000 + "\nReleased under the MIT License.", ["MIT"])]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)] * 2, "doc_id BIGINT, text STRING")
+    found = find_licenses(frame)
+    assert sorted((r.doc_id, r.licenses) for r in found.collect()) == sorted((i, stated) for i, (_, stated) in enumerate(texts) for _ in range(2))
+    assert find_licenses(frame.limit(0)).count() == 0
