@@ -50,18 +50,19 @@ def canonical_spellings(lines: DataFrame, profile: DatasetProfile) -> DataFrame:
 
 
 def cleaned_lines(lines: DataFrame, profile: DatasetProfile, today: date = TODAY, all_spellings: bool = False,
-                  keep: Sequence[str] = ("*",), path: str | None = None) -> DataFrame:
+                  keep: Sequence[str] = ("*",), path: str | None = None, spelled_like: DataFrame | None = None) -> DataFrame:
     """Every distinct line with every rule evaluated (see :mod:`dropwise.operators.clean`), stored with
     the columns to ``keep``. A filter on stored results is cheap; one on the rules would repeat them.
 
     A first pass over the text columns without allowed values finds the spellings to change; they are
     stored, and joined to the lines in the second. With ``all_spellings``, unlisted values of the other
-    columns are spelled alike as well: no rule depends on it."""
+    columns are spelled alike as well: no rule depends on it. Lines that are only a part of their batches
+    are ``spelled_like`` all lines of these."""
     columns = title_columns(profile) if all_spellings else open_columns(profile)
     respelled = None
     if columns:
         texts = profile.only(*columns)
-        respelled = stage(respellings(prepare(tables.input_lines(lines.select("batch_id", "row_no", *columns)), texts), texts, columns))
+        respelled = stage(respellings(prepare(tables.input_lines((lines if spelled_like is None else spelled_like).select("batch_id", "row_no", *columns)), texts), texts, columns))
     spelled = attach_canonical(prepare(tables.input_lines(lines), profile), respelled, profile, columns)
     return stage(clean(spelled, profile, today).select(*keep), path)
 

@@ -18,6 +18,7 @@ left is never seen. Nothing is deleted or rewritten in place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
@@ -99,6 +100,11 @@ class OrderStore:
             return None
         return self.spark.read.parquet(self.path("raw")).select("file_id", "received_at", "fingerprint").distinct()
 
+    def judged(self, name: str) -> DataFrame:
+        """The cleaned ``lines`` or the ``duplicates`` of the visible runs."""
+        staged = self.spark.read.option("basePath", self.path("staging")).parquet(self.path(f"staging/*/{name}"))
+        return staged.join(self.published(), ["batch_id", "run_id"], "left_semi").drop("run_id")
+
     def orders(self) -> DataFrame | None:
         """Visible clean orders (published runs only)."""
         return self._visible("orders")
@@ -146,12 +152,14 @@ def batch_states(spark: SparkSession, folder: str, store: OrderStore) -> DataFra
 
 
 def write_run(store: OrderStore, inputs: ol.LoadInputs, batches: DataFrame, profile: DatasetProfile, today: date = ol.TODAY,
-              malformed: DataFrame | None = None, refused: DataFrame | None = None) -> str:
+              malformed: DataFrame | None = None, refused: DataFrame | None = None,
+              judge: Callable[[str], tuple[DataFrame, DataFrame]] | None = None) -> str:
     """Clean and judge the lines of ``inputs``, which are those of ``batches`` (batch_id), write every
     output and publish all of them with one ledger write. Returns the run's id.
 
     ``malformed`` holds lines that could not be read, as rejected rows; they count as invalid. ``refused``
-    holds ledger entries to be published together with the run. A failure records FAILED entries (with
+    holds ledger entries to be published together with the run. ``judge`` takes the place of the usual
+    rules: it stores the lines and duplicates in the folder that it gets, and returns them. A failure records FAILED entries (with
     the stage and the error) and is raised again."""
     run_id, stage = f"r{uuid.uuid4().hex}", "reading"
 
@@ -167,7 +175,8 @@ def write_run(store: OrderStore, inputs: ol.LoadInputs, batches: DataFrame, prof
 
     enter("validating")
     try:
-        lines, duplicates = ol.judged_lines(inputs, profile, today, store.path(f"staging/run_id={run_id}"))
+        judge = judge or (lambda staging: ol.judged_lines(inputs, profile, today, staging))
+        lines, duplicates = judge(store.path(f"staging/run_id={run_id}"))
         enter("storing")
         bucketed = with_buckets(lines, duplicates)
         clean = write(ol.clean_orders_of(bucketed, profile), "orders")

@@ -132,6 +132,11 @@ class DatasetProfile:
     def role(self, part: str) -> str:
         return self.roles[part]
 
+    def with_synonyms(self, synonyms: dict[str, dict[str, str]]) -> DatasetProfile:
+        """The same rules with more synonyms, given by column."""
+        rules = tuple(replace(rule, synonyms=(*rule.synonyms, *synonyms[rule.name].items())) if rule.name in synonyms else rule for rule in self.columns)
+        return replace(self, columns=rules)
+
     def only(self, *names: str) -> DatasetProfile:
         """The rules of some columns, each on its own: for jobs that clean nothing else."""
         rules = tuple(replace(self.rules[name], expected_when=None) for name in names)
