@@ -1,5 +1,6 @@
 """The load job writes the store once, publishes by ledger, and retries only failed batches."""
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,10 @@ def test_csv_keeps_quotes_commas_empty_and_null_apart(spark, scratch):
     schema = "row_number BIGINT, kind STRING, reasons STRING, " + ", ".join(f"{c} STRING" for c in profile.column_names)
     back = S.read_rejected_csv(spark, f"{scratch}/csv", schema).orderBy("row_number").collect()
     assert [r[profile.column_names[0]] for r in back] == values
+
+
+def test_folders_of_many_small_batches_are_shared_among_tasks(spark, scratch):
+    clean = spark.range(60).select(F.col("id").alias("batch_id"), F.lit(2).alias("row_no"), F.lit("x").alias("product"))
+    S.write_clean_csv(clean, f"{scratch}/clean")
+    files = [path.name for path in Path(scratch).glob("clean/batch_id=*/part-*")]
+    assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 4
