@@ -1,4 +1,5 @@
 """Scalar rules on small rows built here, odd values included."""
+import re
 from datetime import date
 
 import pytest
@@ -21,6 +22,11 @@ def test_trim_and_missing(spark):
         False, False, False, True, True, True, True, True, True, False]
 
 
+def test_runs_of_white_space_become_one_space(spark):
+    vals = ["Tea Pot", "Tea  Pot", "Tea\tPot", "Thé\u00a0vert", "茶\u3000 壺", "a\u200bb", "x\n", "", None]
+    assert _one(spark, vals, T.collapse_ws) == [v if v is None else re.sub(r"\s+", " ", v) for v in vals]
+
+
 def test_title_and_proper_case(spark):
     vals = ["basmati RICE 5KG", "home & kitchen", "port  halden", "(x) y", "ÜBER straße"]
     assert _one(spark, vals, T.smart_title) == [

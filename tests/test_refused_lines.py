@@ -77,3 +77,8 @@ def test_stream_loads_only_batches_that_arrived_whole(spark, small, scratch):
     for _, state, received, expected, *counts in whole:
         assert (state == "loaded") == (expected is not None and received >= expected)
         assert sum(counts) == received if state == "loaded" else counts == [None] * 3
+
+
+def test_only_cleaned_texts_are_stored(spark, small):
+    texts = {f"v_{c.name}" for c in load_profile().columns if c.type == "string"}
+    assert set(spark.read.parquet(*ol.clean_strings(spark, small).inputFiles()).columns) == {"batch_id", "row_no"} | texts
