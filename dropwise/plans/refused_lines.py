@@ -65,4 +65,5 @@ def unlisted_values_of(cleaned: DataFrame, profile: DatasetProfile) -> DataFrame
 def synonym_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The unlisted regions, categories and statuses that order lines were refused for."""
     profile = load_profile()
-    return unlisted_values_of(ol.cleaned_lines(ol.order_inputs(spark, folder).lines, profile), profile)
+    keep = ["batch_id", "invalid", "reasons", *(f"{part}_{c.name}" for c in profile.columns if c.allowed for part in ("v", "ve"))]
+    return unlisted_values_of(ol.cleaned_lines(ol.order_inputs(spark, folder).lines, profile, keep=keep), profile)

@@ -82,3 +82,8 @@ def test_stream_loads_only_batches_that_arrived_whole(spark, small, scratch):
 def test_only_cleaned_texts_are_stored(spark, small):
     texts = {f"v_{c.name}" for c in load_profile().columns if c.type == "string"}
     assert set(spark.read.parquet(*ol.clean_strings(spark, small).inputFiles()).columns) == {"batch_id", "row_no"} | texts
+
+
+def test_only_what_tells_unlisted_values_is_stored(spark, small):
+    stored = set(spark.read.parquet(*refused_lines.synonym_candidates(spark, small).inputFiles()).columns)
+    assert stored == {"batch_id", "invalid", "reasons"} | {f"{part}_{c}" for part in ("v", "ve") for c in ("region", "category", "status")}
