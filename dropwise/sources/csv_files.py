@@ -4,14 +4,15 @@ numbers, and quarantine of malformed lines.
 
 Byte-level checks are Spark expressions on the binary column. Splitting text into CSV
 records (quotes may hold delimiters and line breaks) is done per file by Python's ``csv``
-module inside ``applyInPandas``: one group is one file, whose size is bounded by the upload
-limit (files over it only pass a header-sized prefix). Everything after tokenizing - blank
+module inside ``mapInPandas``, one file after the other; the size of a file is bounded by the upload
+limit (of larger ones only the header is parsed), and records are handed over in parts. Everything after tokenizing - blank
 lines, field counts, header normalisation, projection onto the profile - is back in Spark.
 """
 from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,9 @@ CP1252_UNDEFINED = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
 ASCII_WS = " \t\n\r\x0b\x0c"
 
 TOKEN_SCHEMA = "file_id BIGINT, rec_no INT, line BIGINT, fields ARRAY<STRING>, error STRING"
+TOKEN_COLUMNS = [c.split()[0] for c in TOKEN_SCHEMA.split(", ")]
+PART_RECORDS, PART_FIELDS, PART_CHARS = 10_000, 200_000, 8_000_000
+"""A task hands records over when it holds so many of them, of their fields or of their characters."""
 
 
 def _latin1(b: Column) -> Column:
@@ -74,23 +78,35 @@ def with_delimiter(facts: DataFrame) -> DataFrame:
     return facts.withColumn("delimiter", F.when(F.col("encoding").isNotNull(), pick))
 
 
-def _tokenize(pdf: pd.DataFrame) -> pd.DataFrame:
-    """CSV records of each file: (rec_no, line where the record ends, fields). A syntax
-    error ends the file with one row carrying the message."""
-    rows = []
-    for r in pdf.itertuples(index=False):
+def _records(files: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+    """CSV records of each file: (file_id, rec_no, line where the record ends, fields, error). A syntax
+    error ends the file with one record carrying the message."""
+    for r in (row for part in files for row in part.itertuples(index=False)):
         data = bytes(r.content)
         text = data.decode("utf-8-sig" if r.encoding == "utf-8" else "cp1252")
         csv.field_size_limit(len(text) + 1)  # a field may be as long as its file
         reader = csv.reader(io.StringIO(text, newline=""), delimiter=r.delimiter)
         try:
             for i, rec in enumerate(reader):
-                rows.append((r.file_id, i, reader.line_num, rec, None))
+                yield r.file_id, i, reader.line_num, rec, None
                 if not r.full:
                     break
         except csv.Error as exc:
-            rows.append((r.file_id, -1, reader.line_num, None, str(exc)))
-    return pd.DataFrame(rows, columns=["file_id", "rec_no", "line", "fields", "error"])
+            yield r.file_id, -1, reader.line_num, None, str(exc)
+
+
+def _tokenize(files: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The records of all files, handed over in parts: split text takes many times the room of the
+    files, and a task may read any number of them."""
+    rows, fields, chars = [], 0, 0
+    for record in _records(files):
+        rows.append(record)
+        fields += len(record[3] or ())
+        chars += sum(map(len, record[3] or ()))
+        if len(rows) >= PART_RECORDS or fields >= PART_FIELDS or chars >= PART_CHARS:
+            yield pd.DataFrame(rows, columns=TOKEN_COLUMNS)
+            rows, fields, chars = [], 0, 0
+    yield pd.DataFrame(rows, columns=TOKEN_COLUMNS)
 
 
 def tokenize(facts: DataFrame, full: Column) -> DataFrame:
@@ -98,7 +114,7 @@ def tokenize(facts: DataFrame, full: Column) -> DataFrame:
     is read where it lies: its content is not shuffled."""
     src = (facts.where(F.col("encoding").isNotNull())
            .select("file_id", "encoding", "delimiter", full.alias("full"), "content"))
-    return src.mapInPandas(lambda files: map(_tokenize, files), TOKEN_SCHEMA)
+    return src.mapInPandas(_tokenize, TOKEN_SCHEMA)
 
 
 def header_cells(tokens: DataFrame, profile: DatasetProfile) -> DataFrame:

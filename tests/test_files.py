@@ -2,6 +2,7 @@
 the test; some are deliberately broken)."""
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from dropwise.plans import file_ingest as fi
@@ -100,3 +101,20 @@ def test_file_received_first_but_delivered_last_keeps_its_orders(spark, small, s
     assert sorted(parts) == sorted(whole)
     held = [{tuple(r) for r in S.OrderStore(spark, f"{scratch}/{name}").orders().select("order_id", "batch_id").collect()} for name in ("parts", "whole")]
     assert held[0] == held[1] and len({order for order, _ in held[0]}) == len(held[0])
+
+
+def test_records_are_handed_over_in_parts():
+    lines = 3_000  # of made-up orders in each file
+    content = "\n".join([HEADER, *[GOOD] * lines]).encode()
+    opened = []
+
+    def files():
+        for file_id in range(12):
+            opened.append(file_id)
+            yield pd.DataFrame([(file_id, "utf-8", ",", True, content)], columns=["file_id", "encoding", "delimiter", "full", "content"])
+
+    parts = cf._tokenize(files())
+    first = next(parts)
+    assert len(first) <= cf.PART_RECORDS and len(opened) < 12
+    whole = pd.concat([first, *parts])
+    assert whole.groupby("file_id").rec_no.apply(list).tolist() == [list(range(lines + 1))] * 12
