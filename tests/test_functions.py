@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dropwise.functions import dates as D
 from dropwise.functions import numbers as N
 from dropwise.functions import text as T
+from dropwise.session import methods_compiled
 
 
 def _one(spark, values, fn, typ="string"):
@@ -74,3 +75,19 @@ def test_safe_names_and_headers(spark):
     heads = ["Order ID", "\ufeffOrder-Date", " Unit  Price ", "delivery - days"]
     assert _one(spark, heads, T.normalize_header) == [
         "order_id", "order_date", "unit_price", "delivery_days"]
+
+
+def test_trim_takes_white_space_of_any_kind_off_both_ends(spark):
+    ends = ["", *T.ALL_WS, "é", "~", "!", "\x7f", "\u200b"]
+    texts = [a + core + b for a in ends for b in ends for core in ("", "x", "a \u3000 b")]
+    df = spark.createDataFrame([(t,) for t in texts], "v STRING").select("v", T.trim_ws(F.col("v")).alias("t"))
+    assert [r for r in df.collect() if r["t"] != r["v"].strip()] == []
+
+
+def test_setting_for_short_methods_ends_with_its_block(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), methods_compiled(spark):
+        assert spark.conf.get(name) == "8000"  # what the JVM compiles at most
+        raise ValueError
+    assert spark.conf.get(name) == before
