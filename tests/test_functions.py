@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dropwise.functions import dates as D
 from dropwise.functions import numbers as N
 from dropwise.functions import text as T
-from dropwise.session import methods_compiled
+from dropwise.session import HEAVY_PROJECTIONS, heavy_projections
 
 
 def _one(spark, values, fn, typ="string"):
@@ -84,10 +84,10 @@ def test_trim_takes_white_space_of_any_kind_off_both_ends(spark):
     assert [r for r in df.collect() if r["t"] != r["v"].strip()] == []
 
 
-def test_setting_for_short_methods_ends_with_its_block(spark):
-    name = "spark.sql.codegen.hugeMethodLimit"
-    before = spark.conf.get(name)
-    with pytest.raises(ValueError), methods_compiled(spark):
-        assert spark.conf.get(name) == "8000"  # what the JVM compiles at most
+def test_settings_for_heavy_projections_end_with_their_block(spark):
+    settings = lambda: {name: spark.conf.get(name) for name in HEAVY_PROJECTIONS}
+    before = settings()
+    with pytest.raises(ValueError), heavy_projections(spark):
+        assert settings() == HEAVY_PROJECTIONS != before
         raise ValueError
-    assert spark.conf.get(name) == before
+    assert settings() == before

@@ -3,9 +3,11 @@ made up for the test)."""
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from dropwise.plans import order_load as ol
 from dropwise.profile import load_profile
+from dropwise.session import materialize
 from dropwise.sources import tables
 
 COLS = list(tables.PROFILE_TEXT_COLUMNS)
@@ -132,3 +134,18 @@ def test_canonical_spelling_prefers_proper_case_then_count(spark):
     assert got == ["Beard Oil", "Beard Oil", "Beard Oil", "Basmati Rice", "Basmati Rice",
                    "Basmati Rice", "Vexa Cotton T-Shirt", "Vexa Cotton T-Shirt", "Usb-c 2m",
                    "Power Bank 10000mAh"]
+
+
+def test_lines_of_one_batch_are_cleaned_by_several_tasks(spark):
+    line = ("2025-01-01", "North", "Wend", "Oslo", "Grocery", "Tea", "1", "2.50", "Delivered", "3")
+    lines = spark.createDataFrame([(1, n, f"ORD-{n:010d}", *line) for n in range(200)], tables.ORDER_ROWS_SCHEMA)
+    chosen = lines.join(materialize(lines.select("batch_id").distinct()), "batch_id", "left_semi")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"  # else a test's few rows are put together again
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        cleaned = ol.cleaned_lines(chosen, load_profile())
+    finally:
+        spark.conf.set(name, before)
+    assert cleaned.count() == 200
+    assert cleaned.select(F.input_file_name()).distinct().count() > 1
