@@ -28,19 +28,25 @@ from dropwise.profile import DatasetProfile
 from dropwise.session import stage
 
 
+def bucket_columns(profile: DatasetProfile) -> list[str]:
+    """Columns of the cleaned lines that these rules need."""
+    return ["batch_id", "row_no", "invalid", *(f"v_{c}" for c in profile.column_names)]
+
+
 def find_duplicates(cleaned: DataFrame, arrival: DataFrame, history: DataFrame, profile: DatasetProfile) -> DataFrame:
-    """The duplicate lines: batch_id, row_no, dup_kind, first_row, dup_source, loaded_by, dup_reason, needs_fix.
+    """The duplicate lines: batch_id, row_no, dup_kind, first_row, dup_source, loaded_by, dup_reason,
+    and needs_fix if the lines have it.
 
     ``cleaned`` is read twice, so pass a stored frame. ``arrival``: (batch_id, arrival) with an orderable
     arrival struct. ``history``: stored orders with their key column and batch_id."""
-    key = f"v_{profile.key}"
+    key, fixes = f"v_{profile.key}", [c for c in cleaned.columns if c == "needs_fix"]
     # text of all values; nulls are left out of it, under names that tell which
     values = F.md5(F.to_json(F.struct(*(f"v_{c}" for c in profile.column_names))))
     passed = cleaned.where(~F.col("invalid"))
     stored = history.select(F.col(profile.key).alias(key), F.col("batch_id").alias("history_batch"))
     contested = (passed.groupBy(key).agg(F.count("*").alias("lines")).join(stored, key, "left")
                  .where("lines > 1 or history_batch is not null").select(key, "history_batch"))
-    lines = stage(passed.join(contested, key).select("batch_id", "row_no", key, "history_batch", "needs_fix", values.alias("values")))
+    lines = stage(passed.join(contested, key).select("batch_id", "row_no", key, "history_batch", *fixes, values.alias("values")))
 
     same = lines.groupBy("batch_id", key, "values").agg(F.min("row_no").alias("first_same"))
     firsts = same.groupBy("batch_id", key).agg(F.min("first_same").alias("first_row"))
@@ -60,7 +66,7 @@ def find_duplicates(cleaned: DataFrame, arrival: DataFrame, history: DataFrame,
     return judged.where(kind.isNotNull()).select(
         "batch_id", "row_no", kind.alias("dup_kind"), "first_row",
         F.when(loaded, F.when(F.col("history_batch").isNotNull(), "history").otherwise("batch")).alias("dup_source"),
-        F.when(loaded, F.coalesce("history_batch", "owner")).alias("loaded_by"), reason.alias("dup_reason"), "needs_fix")
+        F.when(loaded, F.coalesce("history_batch", "owner")).alias("loaded_by"), reason.alias("dup_reason"), *fixes)
 
 
 def with_buckets(cleaned: DataFrame, duplicates: DataFrame) -> DataFrame:

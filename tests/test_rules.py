@@ -149,3 +149,14 @@ def test_lines_of_one_batch_are_cleaned_by_several_tasks(spark):
         spark.conf.set(name, before)
     assert cleaned.count() == 200
     assert cleaned.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_lines_hold_only_what_an_output_reads(spark):
+    """Buckets are the same, whether or not the lines hold raw values, reasons and flags."""
+    profile = load_profile()
+    inputs = _inputs(spark, [{}, {}, {"quantity": "many"}, {"city": " Thornbury ", "order_id": "ord-0000000009"}], ["ORD-0000000009"])
+    lines, duplicates = ol.judged_lines(inputs, profile, keep=())
+    assert set(lines.columns) == {"batch_id", "row_no", "invalid", *(f"v_{c}" for c in profile.column_names)}
+    assert "needs_fix" not in duplicates.columns
+    chosen = ["batch_id", "row_no", "bucket", "dup_kind", "dup_reason"]
+    assert sorted(ol.bucketed_lines(inputs, profile, keep=()).select(chosen).collect()) == sorted(ol.bucketed_lines(inputs, profile).select(chosen).collect())
