@@ -29,17 +29,19 @@ def _issue_exprs(profile: DatasetProfile) -> dict[tuple[str, str], F.Column]:
 _AGGS: dict = {}
 
 
-def batch_summary(lines: DataFrame, profile: DatasetProfile, duplicates: DataFrame | None = None) -> DataFrame:
+def batch_summary(lines: DataFrame, profile: DatasetProfile, duplicates: DataFrame | None = None, issues: bool = True) -> DataFrame:
     """One row per batch: bucket counts, valid lines needing a fix, and every issue count
     as column ``i|<column>|<type>``. The aggregate expressions are built once per profile.
 
     With ``duplicates``, the lines are cleaned ones without a bucket, and the duplicate lines are
-    counted apart, so that the lines need no join."""
-    if profile not in _AGGS:
-        _AGGS[profile] = _summary_aggs(profile)
+    counted apart, so that the lines need no join. Without ``issues``, these are not counted, and the
+    lines need no flags of single columns."""
+    if (profile, issues) not in _AGGS:
+        _AGGS[profile, issues] = _summary_aggs(profile, issues)
+    aggs = _AGGS[profile, issues]
     if duplicates is None:
-        return lines.groupBy("batch_id").agg(*_AGGS[profile])
-    summary = lines.withColumn("bucket", F.when(F.col("invalid"), "invalid").otherwise("valid")).groupBy("batch_id").agg(*_AGGS[profile])
+        return lines.groupBy("batch_id").agg(*aggs)
+    summary = lines.withColumn("bucket", F.when(F.col("invalid"), "invalid").otherwise("valid")).groupBy("batch_id").agg(*aggs)
     repeated = duplicates.groupBy("batch_id").agg(F.count("*").alias("_lines"), F.count_if("needs_fix").alias("_fixed"))
     issue = f"i|{profile.key}|duplicate"
     return (summary.join(repeated, "batch_id", "left").na.fill(0, ["_lines", "_fixed"])
@@ -47,15 +49,15 @@ def batch_summary(lines: DataFrame, profile: DatasetProfile, duplicates: DataFra
                           "valid_fixed_rows": F.col("valid_fixed_rows") - F.col("_fixed")}).drop("_lines", "_fixed"))
 
 
-def _summary_aggs(profile: DatasetProfile) -> list:
-    issues = _issue_exprs(profile)
+def _summary_aggs(profile: DatasetProfile, issues: bool) -> list:
     b = F.col("bucket")
     aggs = [F.count(F.lit(1)).alias("total_rows"),
             F.count_if(b == "valid").alias("valid_rows"),
             F.count_if(b == "invalid").alias("invalid_rows"),
             F.count_if(b == "duplicate").alias("duplicate_rows"),
             F.count_if((b == "valid") & F.col("needs_fix")).alias("valid_fixed_rows")]
-    aggs += [F.count_if(e).alias(f"i|{c}|{t}") for (c, t), e in issues.items()]
+    if issues:
+        aggs += [F.count_if(e).alias(f"i|{c}|{t}") for (c, t), e in _issue_exprs(profile).items()]
     return aggs
 
 

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from dropwise.operators import accounting
 from dropwise.plans import order_load as ol
 from dropwise.profile import load_profile
 from dropwise.session import materialize
@@ -160,3 +161,10 @@ def test_lines_hold_only_what_an_output_reads(spark):
     assert "needs_fix" not in duplicates.columns
     chosen = ["batch_id", "row_no", "bucket", "dup_kind", "dup_reason"]
     assert sorted(ol.bucketed_lines(inputs, profile, keep=()).select(chosen).collect()) == sorted(ol.bucketed_lines(inputs, profile).select(chosen).collect())
+
+
+def test_accounting_needs_no_issue_counts(spark):
+    profile, inputs = load_profile(), _inputs(spark, [{}, {}, {"quantity": "many"}, {"city": " Thornbury ", "order_id": "ORD-0000000009"}])
+    with_issues, without = (ol.batch_summary_of(inputs, profile, issues) for issues in (True, False))
+    assert accounting.batch_stats(without).collect() == accounting.batch_stats(with_issues).collect()
+    assert accounting.issue_counts(with_issues).count() > 0
